@@ -63,7 +63,8 @@ def clipped_order(forecast: Column, round_orders: bool = True) -> Column:
 def realized_cost(actual: Column, order: Column, cu: Column, co: Column) -> Column:
     """cu * shortfall + co * excess for one week; null when the order is null."""
     a = actual.cast("double")
-    return cu * F.greatest(a - order, F.lit(0.0)) + co * F.greatest(order - a, F.lit(0.0))
+    cost = cu * F.greatest(a - order, F.lit(0.0)) + co * F.greatest(order - a, F.lit(0.0))
+    return F.when(order.isNull(), F.lit(None).cast("double")).otherwise(cost)
 
 
 def safe_pct(num: Column, den: Column) -> Column:
