@@ -269,3 +269,21 @@ SELECT stock_code, week_start_date, actual, chosen_q, decision_order, accuracy_o
 REALIZED_COST_SQL = f"""
 SELECT stock_code, week_start_date, cost_accuracy, cost_decision FROM ({SCORED_SQL})
 """
+
+
+def _tiers_over(prices_sql: str, price_col: str, tier_col: str) -> str:
+    return f"""SELECT p.stock_code, p.unit_price AS {price_col},
+       CASE WHEN p.unit_price <= c.q_lo THEN 'low' WHEN p.unit_price <= c.q_hi THEN 'mid' ELSE 'premium' END
+         AS {tier_col}
+FROM ({prices_sql}) p, (SELECT quantile_cont(unit_price, 1.0 / 3.0) AS q_lo,
+                               quantile_cont(unit_price, 2.0 / 3.0) AS q_hi FROM ({prices_sql})) c"""
+
+
+def price_path_diff_sql(clean_prices_sql: str, raw_prices_sql: str) -> str:
+    """Reference SQL comparing two price paths, each tiered within its own codes."""
+    return f"""
+SELECT stock_code, c.price_clean, r.price_raw, c.tier_clean, r.tier_raw,
+       coalesce(c.tier_clean IS NOT NULL AND r.tier_raw IS NOT NULL AND c.tier_clean <> r.tier_raw, false) AS differs
+FROM ({_tiers_over(clean_prices_sql, "price_clean", "tier_clean")}) c
+FULL OUTER JOIN ({_tiers_over(raw_prices_sql, "price_raw", "tier_raw")}) r USING (stock_code)
+"""

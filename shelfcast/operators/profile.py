@@ -240,3 +240,18 @@ SELECT g.scale, g.bin, g.lo + (g.bin - 1) * g.w AS bin_lo, g.lo + g.bin * g.w AS
        CAST(coalesce(c.n, 0) AS BIGINT) AS n
 FROM g LEFT JOIN c ON g.scale = c.scale AND g.bin = c.bin
 """
+PROFILE_TABLE_SQL = f"""
+WITH d AS ({DISTINCT_DEMAND_SQL}),
+m AS (SELECT avg(demand) AS mu FROM d),
+s AS (SELECT count(*) AS n, avg(demand) AS mean, quantile_cont(demand, 0.5) AS median, stddev_samp(demand) AS std,
+             min(demand) AS mn, max(demand) AS mx,
+             avg(power(demand - (SELECT mu FROM m), 3)) / power(avg(power(demand - (SELECT mu FROM m), 2)), 1.5) AS sk,
+             quantile_cont(demand, [0.5, 0.9, 0.95, 0.99, 0.999, 0.25, 0.75]) AS q FROM d),
+f AS (SELECT q[7] + 1.5 * (q[7] - q[6]) AS fence FROM s),
+a AS (SELECT count(*) AS n_above FROM d, f WHERE demand > f.fence)
+SELECT stat, CAST(value AS DOUBLE) AS value FROM s, f, a, LATERAL (VALUES
+  ('count', n), ('mean', mean), ('median', median), ('std', std), ('min', mn), ('max', mx), ('skewness', sk),
+  ('mean_over_median', mean / median), ('p50', q[1]), ('p90', q[2]), ('p95', q[3]), ('p99', q[4]),
+  ('p99_9', q[5]), ('q1', q[6]), ('q3', q[7]), ('fence', f.fence), ('n_above', a.n_above),
+  ('pct_above', 100.0 * a.n_above / n)) v(stat, value)
+"""

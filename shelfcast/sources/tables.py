@@ -9,7 +9,6 @@ deleting the earlier one and a reader never sees a half-written version.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -91,12 +90,26 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def append_commit(spark: SparkSession, log_path: str, **fields: str) -> None:
+    """Append one row to a commit log (a Parquet folder only ever appended to)."""
+    row = spark.range(1).select(*[F.lit(v).alias(k) for k, v in fields.items()])
+    row.coalesce(1).write.mode("append").parquet(log_path)
+
+
+def read_commits(spark: SparkSession, log_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(log_path)
+    except AnalysisException:
+        return None
+
+
 class StageStore:
     """Versioned Parquet stage tables under one root folder.
 
-    ``write`` stores a new version ``<root>/<name>/v=<stamp>`` and ``read``
-    returns the newest complete one (marked by Spark's ``_SUCCESS`` file), so
-    a new write replaces the table for readers while nothing is deleted.
+    ``write`` stores a new version ``<root>/<name>/v=<stamp>`` and, once the
+    write has succeeded, appends the version to ``<root>/<name>/commits``.
+    ``read`` returns the newest committed version, so a new write replaces the
+    table for readers, a failed write is never seen, and nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -110,23 +123,20 @@ class StageStore:
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(path)
+        append_commit(self.spark, f"{self.root}/{name}/commits", version=stamp, path=path)
         return path
 
     def latest(self, name: str) -> str | None:
-        pattern = f"{self.root}/{name}/v=*/_SUCCESS"
-        try:
-            markers = self.spark.read.format("binaryFile").load(pattern).select("path")
-        except AnalysisException:
-            return None
-        row = markers.agg(F.max("path").alias("p")).first()
-        if row is None or row.p is None:
+        commits = read_commits(self.spark, f"{self.root}/{name}/commits")
+        if commits is None:
             return None
-        return os.path.dirname(row.p)
+        row = commits.agg(F.max_by("path", "version").alias("p")).first()
+        return None if row is None else row.p
 
     def read(self, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
         path = self.latest(name)
         if path is None:
-            raise FileNotFoundError(f"stage table {name!r} has no complete version under {self.root}")
+            raise FileNotFoundError(f"stage table {name!r} has no committed version under {self.root}")
         reader = self.spark.read.format(fmt)
         for key, value in options.items():
             reader = reader.option(key, value)
