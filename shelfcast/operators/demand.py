@@ -17,9 +17,11 @@ from shelfcast.operators.cleaning import (
     CLEAN_PREDICATE_SQL,
     NOT_CANCELLED_SQL,
     POSITIVE_SQL,
+    RULES,
     clean_transactions,
     not_cancelled,
     positive_sale,
+    rejection_reason,
 )
 from shelfcast.params import DEFAULT_CLEANING, CleaningRules
 
@@ -42,6 +44,52 @@ def weekly_lines(clean: DataFrame) -> DataFrame:
     )
 
 
+def line_summary(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """One scan of the raw lines: per code, week and rejection reason (null = clean),
+    the quantity sum, Price sum and line count.
+
+    Clean rows give the weekly demand and prices, and the per-reason counts give the
+    cleaning funnel, so the raw log is read once for all of them.
+    """
+    return lines.groupBy(
+        F.col("StockCode").alias("stock_code"),
+        week_start(F.col("InvoiceDate")).alias("week_start_date"),
+        rejection_reason(rules).alias("reason"),
+    ).agg(
+        F.sum("Quantity").cast("bigint").alias("demand"),
+        F.sum("Price").alias("price_sum"),
+        F.count(F.lit(1)).alias("n_lines"),
+    )
+
+
+def weekly_from_summary(summary: DataFrame) -> DataFrame:
+    """The :func:`weekly_lines` table from a :func:`line_summary`."""
+    return summary.where(F.col("reason").isNull()).select(
+        "stock_code", "week_start_date", "demand", "price_sum", "n_lines"
+    )
+
+
+def funnel_from_summary(summary: DataFrame) -> DataFrame:
+    """The cleaning funnel (step, rule, rows_left, removed) from a :func:`line_summary`."""
+    counts = summary.agg(
+        F.sum("n_lines").alias("loaded"),
+        *[F.sum(F.when(F.col("reason") == r, F.col("n_lines")).otherwise(0)).alias(r) for r in RULES],
+    )
+    rows = [F.struct(F.lit(0).alias("step"), F.lit("loaded").alias("rule"), F.col("loaded").alias("rows_left"),
+                     F.lit(0).cast("bigint").alias("removed"))]
+    left = F.col("loaded")
+    for i, r in enumerate(RULES, start=1):
+        left = left - F.col(r)
+        rows.append(F.struct(F.lit(i).alias("step"), F.lit(r).alias("rule"), left.alias("rows_left"),
+                             F.col(r).alias("removed")))
+    return counts.select(F.inline(F.array(*rows))).select(
+        F.col("step").cast("int").alias("step"),
+        "rule",
+        F.col("rows_left").cast("bigint").alias("rows_left"),
+        F.col("removed").cast("bigint").alias("removed"),
+    )
+
+
 def weekly_demand(clean: DataFrame) -> DataFrame:
     """One row per raw code and week with cleaned sales; no history filter."""
     return weekly_lines(clean).select(*DEMAND_COLUMNS)

@@ -45,27 +45,25 @@ def prepare_demand(
 ) -> PreparedDemand:
     """Raw invoice lines -> weekly demand of long-lived products, unit prices, sample and summary.
 
-    The raw lines are scanned twice: once for the funnel counts and once into
-    the small per-(code, week) table, which is published first; demand,
-    prices, sample and summary are all derived from that table.
+    The raw lines are scanned once, into a per-(code, week, reason) summary that
+    is published first; the funnel, demand, prices, sample and summary all come
+    from that small table.
     """
     lines = read_transactions(spark, raw_path)
-    store.write(cleaning.cleaning_funnel(lines, rules), "funnel")
-    weekly = demand.weekly_lines(cleaning.clean_transactions(lines, rules))
-    store.write(weekly, "weekly_lines")
-    weekly = store.read("weekly_lines")
-    kept = demand.filter_min_history(weekly, rules.min_weeks, deduplicate=False)
-    store.write(kept, "demand")
-    store.write(demand.unit_prices_from_weekly(weekly, rules.min_weeks), "prices")
-    demand_table = store.read("demand")
-    store.write(demand.demand_sample(demand_table, rules.sample_rows), "sample")
-    store.write(demand.demand_summary(weekly.select(*demand.DEMAND_COLUMNS), rules.min_weeks), "summary")
+    summary = store.read_path(store.write(demand.line_summary(lines, rules), "line_summary"))
+    funnel = store.write(demand.funnel_from_summary(summary), "funnel")
+    weekly = demand.weekly_from_summary(summary)
+    demand_path = store.write(demand.filter_min_history(weekly, rules.min_weeks, deduplicate=False), "demand")
+    prices = store.write(demand.unit_prices_from_weekly(weekly, rules.min_weeks), "prices")
+    demand_table = store.read_path(demand_path)
+    sample = store.write(demand.demand_sample(demand_table, rules.sample_rows), "sample")
+    report = store.write(demand.demand_summary(weekly.select(*demand.DEMAND_COLUMNS), rules.min_weeks), "summary")
     return PreparedDemand(
         demand=demand_table,
-        prices=store.read("prices"),
-        sample=store.read("sample"),
-        funnel=store.read("funnel"),
-        summary=store.read("summary"),
+        prices=store.read_path(prices),
+        sample=store.read_path(sample),
+        funnel=store.read_path(funnel),
+        summary=store.read_path(report),
     )
 
 
@@ -147,11 +145,10 @@ def forecast_quantiles(
 ) -> ForecastResult:
     """Fit, predict the test weeks, rearrange, evaluate, and publish forecasts and report."""
     model, rows = fit_quantile_model(weekly, spec, params, levels)
-    store.write(forecast_table(model, rows), "forecasts")
-    forecasts = store.read("forecasts")
-    store.write(evaluation.forecast_evaluation(forecasts, levels), "forecast_report")
+    forecasts = store.read_path(store.write(forecast_table(model, rows), "forecasts"))
+    report = store.read_path(store.write(evaluation.forecast_evaluation(forecasts, levels), "forecast_report"))
     rows.unpersist()
-    return ForecastResult(forecasts, store.read("forecast_report"), model, rows)
+    return ForecastResult(forecasts, report, model, rows)
 
 
 # ------------------------------------------------------------------ optimise
@@ -187,21 +184,16 @@ def optimize_orders(
 ) -> OptimizeResult:
     """Score the forecasts, publish the per-product regret table (by savings) and the reports."""
     scored = decisions.score_orders(forecasts, prices, costs)
-    store.write(reports.sorted_regret(reports.regret_by_product(scored)), "regret")
-    regret = store.read("regret")
-    store.write(reports.regret_totals(scored), "regret_totals")
-    store.write(reports.strategy_rmse(scored), "strategy_rmse")
-    store.write(reports.tier_summary(prices, costs), "tier_summary")
-    store.write(reports.quantile_mix(decisions.product_economics(prices, costs)), "quantile_mix")
-    store.write(reports.win_loss_counts(scored), "win_loss")
-    return OptimizeResult(
-        regret,
-        store.read("regret_totals"),
-        store.read("strategy_rmse"),
-        store.read("tier_summary"),
-        store.read("quantile_mix"),
-        store.read("win_loss"),
-    )
+    regret = store.read_path(store.write(reports.sorted_regret(reports.regret_by_product(scored)), "regret"))
+    outputs = {
+        "regret_totals": reports.regret_totals(scored),
+        "strategy_rmse": reports.strategy_rmse(scored),
+        "tier_summary": reports.tier_summary(prices, costs),
+        "quantile_mix": reports.quantile_mix(decisions.product_economics(prices, costs)),
+        "win_loss": reports.win_loss_counts(scored),
+    }
+    paths = {name: store.write(df, name) for name, df in outputs.items()}
+    return OptimizeResult(regret, *[store.read_path(paths[n]) for n in outputs])
 
 
 # ------------------------------------------------------------------ chains

@@ -126,6 +126,10 @@ class StageStore:
         append_commit(self.spark, f"{self.root}/{name}/commits", version=stamp, path=path)
         return path
 
+    def read_path(self, path: str, fmt: str = "parquet") -> DataFrame:
+        """Read a version returned by :meth:`write`."""
+        return self.spark.read.format(fmt).load(path)
+
     def latest(self, name: str) -> str | None:
         commits = read_commits(self.spark, f"{self.root}/{name}/commits")
         if commits is None:

@@ -133,9 +133,14 @@ def start_weekly_demand_stream(
 
 
 def stream_source(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Raw invoice lines arriving as Parquet files in ``folder``, in file arrival order."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{pattern}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Raw invoice lines arriving as Parquet files under ``folder`` (searched recursively,
+    so arriving Parquet folders count too), matched by the file-name ``pattern``."""
+    schema = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", pattern).parquet(folder).schema
+    reader = (
+        spark.readStream.schema(schema)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+    )
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
