@@ -230,15 +230,19 @@ def latest_weeks_start(rows: DataFrame, n: int):
 
 
 def trailing_quantile_forecast(
-    panel: DataFrame,
+    weekly: DataFrame,
     spec: FeatureSpec = DEFAULT_FEATURES,
     levels: tuple[float, ...] = QUANTILE_LEVELS,
 ) -> DataFrame:
     """Empirical quantiles of each code's previous ``trailing_weeks`` panel rows, for the test weeks.
 
-    Interpolated at position (n-1)*q and rounded to 6 decimals; null without an
-    earlier row. Earlier test weeks count as history (one-step-ahead).
+    The panel is built from ``weekly`` as in :func:`zero_fill_panel`. Quantiles
+    are interpolated at position (n-1)*q and rounded to 6 decimals; null without
+    an earlier row. Earlier test weeks count as history (one-step-ahead).
+    A dense panel holds every Monday up to the last week, so the test window
+    starts ``test_weeks - 1`` weeks before it; no second pass over the panel is needed.
     """
+    panel = zero_fill_panel(weekly, spec.zero_fill)
     frame = by_product().rowsBetween(-spec.trailing_weeks, -1)
     levels_array = F.array(*[F.lit(q) for q in levels])
     with_q = panel.select(
@@ -247,7 +251,11 @@ def trailing_quantile_forecast(
         F.col("demand").alias("actual"),
         F.percentile("demand", levels_array).over(frame).alias("_q"),
     )
-    test_start = latest_weeks_start(panel, spec.test_weeks)
+    if spec.zero_fill:
+        last_week = weekly.agg(F.max("week_start_date")).scalar()
+        test_start = F.date_sub(last_week, 7 * (spec.test_weeks - 1))
+    else:
+        test_start = latest_weeks_start(panel, spec.test_weeks)
     return with_q.where(F.col("week_start_date") >= test_start).select(
         "stock_code",
         "week_start_date",

@@ -315,11 +315,12 @@ def cost_cube(forecasts: DataFrame, prices: DataFrame, costs: CostModel = DEFAUL
             )
         )
     long = priced.select("tier", "stock_code", F.inline(F.array(*entries)))
-    cube = long.groupBy("tier", "level").agg(
-        F.sum("short").alias("short"), F.sum("excess").alias("excess")
+    # Every forecast row emits every level, so each (tier, level) group sees all of the tier's products.
+    return long.groupBy("tier", "level").agg(
+        F.sum("short").alias("short"),
+        F.sum("excess").alias("excess"),
+        F.count_distinct("stock_code").alias("n_products"),
     )
-    products = priced.groupBy("tier").agg(F.count_distinct("stock_code").alias("n_products"))
-    return cube.join(products, "tier")
 
 
 def scenario_tier_costs(

@@ -247,7 +247,7 @@ def split_summary(spark, tables_dir):
 
 
 def trailing_quantile_forecast(spark, tables_dir):
-    return features.trailing_quantile_forecast(_panel(spark, tables_dir))
+    return features.trailing_quantile_forecast(_weekly(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- models

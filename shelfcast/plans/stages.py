@@ -256,8 +256,7 @@ def trailing_quantile_backtest(
     """Raw lines -> demand -> trailing 26-week empirical quantiles -> savings per price tier."""
     lines = read_transactions(spark, raw_path)
     _, kept, prices = demand.prepared_demand(lines, rules)
-    panel = features.zero_fill_panel(kept, spec.zero_fill)
-    forecasts = features.trailing_quantile_forecast(panel, spec, costs.levels)
+    forecasts = features.trailing_quantile_forecast(kept, spec, costs.levels)
     scored = decisions.score_orders(forecasts, prices, costs)
     return tier_savings(scored, prices, costs)
 

@@ -94,8 +94,7 @@ def test_split_needs_21_weeks(spark):
 
 
 def test_trailing_quantiles_are_monotone_and_causal(spark):
-    panel = features.zero_fill_panel(long_series(spark, n_weeks=40))
-    fc = features.trailing_quantile_forecast(panel).collect()
+    fc = features.trailing_quantile_forecast(long_series(spark, n_weeks=40)).collect()
     assert len(fc) == 24
     for r in fc:
         vals = [r.p33, r.p50, r.p67, r.p82, r.p90]

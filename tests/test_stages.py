@@ -62,3 +62,27 @@ def test_rerun_after_stop_redoes_only_unfinished_stages(spark, tiny):
     crossing = fc.where((F.col("p50") < F.col("p33")) | (F.col("p90") < F.col("p82"))).count()
     assert crossing == 0
     assert os.path.basename(forecasts).startswith("v=")
+
+
+def test_raw_csv_is_read_by_column_name(spark, tmp_path):
+    from shelfcast.sources.tables import read_transactions
+
+    path = tmp_path / "raw.csv"
+    # Made-up raw lines; the unused columns sit between the used ones, as in the delivered file.
+    path.write_text(
+        "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+        "1,700A,made-up mug,2,2021-01-03 23:59:00,1.5,17,Utopia\n"
+        ",700a,made-up cup,3,2021-01-04 00:00:00,2.0,,Utopia\n"
+    )
+    rows = read_transactions(spark, str(path)).collect()
+    assert [c for c in rows[0].asDict()] == ["Invoice", "StockCode", "Quantity", "InvoiceDate", "Price"]
+    assert rows[0].Quantity == 2 and rows[0].Price == 1.5 and rows[1].Invoice is None
+    assert str(rows[1].InvoiceDate) == "2021-01-04 00:00:00"
+
+
+def test_stage_table_csv_round_trip(spark):
+    store = fresh_store(spark)
+    df = spark.createDataFrame([("A", 1.25), ("B", None)], "stock_code string, unit_price double")
+    store.write(df, "prices_csv", fmt="csv", header="true")
+    back = store.read("prices_csv", fmt="csv", header="true", inferSchema="true")
+    assert sorted((r.stock_code, r.unit_price) for r in back.collect()) == [("A", 1.25), ("B", None)]
