@@ -69,12 +69,16 @@ def drop_non_product_codes(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEA
     return lines.where(is_product(rules))
 
 
-def clean_transactions(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
-    """Lines that pass all four rules; the result does not depend on rule order."""
+def clean_predicate(rules: CleaningRules = DEFAULT_CLEANING) -> Column:
     keep = F.lit(True)
     for predicate in rule_passes(rules).values():
         keep = keep & predicate
-    return lines.where(keep)
+    return keep
+
+
+def clean_transactions(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """Lines that pass all four rules; the result does not depend on rule order."""
+    return lines.where(clean_predicate(rules))
 
 
 def rejection_reason(rules: CleaningRules = DEFAULT_CLEANING) -> Column:

@@ -28,11 +28,24 @@ def listed_prices(prices: DataFrame) -> DataFrame:
     return prices.select("stock_code", "unit_price").where(F.col("unit_price").isNotNull())
 
 
-def tier_cuts(prices: DataFrame, costs: CostModel = DEFAULT_COSTS) -> tuple[Column, Column]:
-    """Scalar subqueries (q_lo, q_hi): interpolated terciles of the listed prices."""
+def price_stats(prices: DataFrame, costs: CostModel = DEFAULT_COSTS) -> Column:
+    """One scalar subquery with the interpolated tercile cuts and median of the listed prices.
+
+    A single subquery serves every use, so the price list is aggregated once per query.
+    """
     lo, hi = costs.tier_cuts
-    cuts = listed_prices(prices).agg(F.percentile("unit_price", F.array(F.lit(lo), F.lit(hi))).alias("c"))
-    return cuts.select(F.col("c")[0]).scalar(), cuts.select(F.col("c")[1]).scalar()
+    stats = listed_prices(prices).agg(
+        F.percentile("unit_price", F.array(F.lit(lo), F.lit(hi), F.lit(0.5))).alias("c")
+    )
+    return stats.select(
+        F.struct(F.col("c")[0].alias("q_lo"), F.col("c")[1].alias("q_hi"), F.col("c")[2].alias("median"))
+    ).scalar()
+
+
+def tier_cuts(prices: DataFrame, costs: CostModel = DEFAULT_COSTS) -> tuple[Column, Column]:
+    """(q_lo, q_hi): interpolated terciles of the listed prices."""
+    stats = price_stats(prices, costs)
+    return stats.getField("q_lo"), stats.getField("q_hi")
 
 
 def approx_tier_cuts(prices: DataFrame, accuracy: int = 10000) -> tuple[Column, Column]:
@@ -40,12 +53,13 @@ def approx_tier_cuts(prices: DataFrame, accuracy: int = 10000) -> tuple[Column,
     cuts = listed_prices(prices).agg(
         F.percentile_approx("unit_price", F.array(F.lit(1.0 / 3.0), F.lit(2.0 / 3.0)), accuracy).alias("c")
     )
-    return cuts.select(F.col("c")[0]).scalar(), cuts.select(F.col("c")[1]).scalar()
+    stats = cuts.select(F.struct(F.col("c")[0].alias("q_lo"), F.col("c")[1].alias("q_hi"))).scalar()
+    return stats.getField("q_lo"), stats.getField("q_hi")
 
 
 def median_price(prices: DataFrame) -> Column:
-    """Scalar subquery: interpolated median of the listed prices."""
-    return listed_prices(prices).agg(F.percentile("unit_price", F.lit(0.5))).scalar()
+    """Interpolated median of the listed prices."""
+    return price_stats(prices).getField("median")
 
 
 def tier_of(price: Column, q_lo: Column, q_hi: Column) -> Column:
@@ -113,12 +127,17 @@ def priced_forecasts(forecasts: DataFrame, prices: DataFrame, costs: CostModel =
     Products absent from the list or with a null price get the median listed
     price and tier mid; tiers and the median come from listed prices only.
     """
-    tiers = price_tiers(prices, costs).select("stock_code", "unit_price", "tier")
+    stats = price_stats(prices, costs)
+    tiers = listed_prices(prices).select(
+        "stock_code",
+        "unit_price",
+        tier_of(F.col("unit_price"), stats.getField("q_lo"), stats.getField("q_hi")).alias("tier"),
+    )
     joined = forecasts.select(*FORECAST_COLUMNS).join(tiers, "stock_code", "left")
     imputed = F.col("tier").isNull()
     return joined.select(
         *FORECAST_COLUMNS,
-        F.when(imputed, median_price(prices)).otherwise(F.col("unit_price")).alias("unit_price"),
+        F.when(imputed, stats.getField("median")).otherwise(F.col("unit_price")).alias("unit_price"),
         F.coalesce(F.col("tier"), F.lit("mid")).alias("tier"),
         imputed.alias("imputed"),
     )
@@ -181,15 +200,18 @@ def realized_costs(forecasts: DataFrame, prices: DataFrame, costs: CostModel = D
     return scored.select("stock_code", "week_start_date", "cost_accuracy", "cost_decision")
 
 
-def price_path_diff(clean_prices: DataFrame, raw_prices: DataFrame, costs: CostModel = DEFAULT_COSTS) -> DataFrame:
-    """Both price paths per code with the tier each gives within its own set of codes."""
-    clean = price_tiers(clean_prices, costs).select(
-        "stock_code", F.col("unit_price").alias("price_clean"), F.col("tier").alias("tier_clean")
-    )
-    raw = price_tiers(raw_prices, costs).select(
-        "stock_code", F.col("unit_price").alias("price_raw"), F.col("tier").alias("tier_raw")
+def price_path_diff(both_prices: DataFrame, costs: CostModel = DEFAULT_COSTS) -> DataFrame:
+    """Both price paths per code with the tier each gives within its own set of codes.
+
+    ``both_prices`` has stock_code, price_clean and price_raw (either may be null).
+    """
+    clean = price_tiers(
+        both_prices.select("stock_code", F.col("price_clean").alias("unit_price")), costs
+    ).select("stock_code", F.col("tier").alias("tier_clean"))
+    raw = price_tiers(both_prices.select("stock_code", F.col("price_raw").alias("unit_price")), costs).select(
+        "stock_code", F.col("tier").alias("tier_raw")
     )
-    both = clean.join(raw, "stock_code", "full_outer")
+    both = both_prices.join(clean, "stock_code", "left").join(raw, "stock_code", "left")
     return both.select(
         "stock_code",
         "price_clean",

@@ -18,6 +18,7 @@ from shelfcast.operators.cleaning import (
     NOT_CANCELLED_SQL,
     POSITIVE_SQL,
     RULES,
+    clean_predicate,
     clean_transactions,
     not_cancelled,
     positive_sale,
@@ -154,6 +155,35 @@ def unit_prices_from_raw(lines: DataFrame) -> DataFrame:
     )
 
 
+def price_paths(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
+    """Both price paths per code from one scan of the raw lines.
+
+    price_clean: mean Price of cleaned lines, for codes with cleaned lines in at
+    least ``min_weeks`` weeks (else null); price_raw: mean Price after dropping
+    only cancellations and non-positive lines (null codes excluded).
+    """
+    clean = clean_predicate(rules)
+    raw_ok = not_cancelled() & positive_sale() & F.col("StockCode").isNotNull()
+    per_week = lines.where(F.col("StockCode").isNotNull()).groupBy(
+        F.col("StockCode").alias("stock_code"), week_start(F.col("InvoiceDate")).alias("week_start_date")
+    ).agg(
+        F.sum(F.when(clean, F.col("Price"))).alias("clean_sum"),
+        F.count_if(clean).alias("clean_n"),
+        F.sum(F.when(raw_ok, F.col("Price"))).alias("raw_sum"),
+        F.count_if(raw_ok).alias("raw_n"),
+    )
+    per_code = per_week.groupBy("stock_code").agg(
+        F.count_if(F.col("clean_n") > 0).alias("clean_weeks"),
+        F.try_divide(F.sum("clean_sum"), F.sum("clean_n")).alias("clean_mean"),
+        F.try_divide(F.sum("raw_sum"), F.sum("raw_n")).alias("price_raw"),
+    )
+    return per_code.select(
+        "stock_code",
+        F.when(F.col("clean_weeks") >= rules.min_weeks, F.col("clean_mean")).alias("price_clean"),
+        "price_raw",
+    ).where(F.col("price_clean").isNotNull() | F.col("price_raw").isNotNull())
+
+
 def demand_summary(weekly: DataFrame, min_weeks: int = DEFAULT_CLEANING.min_weeks) -> DataFrame:
     """One row: kept rows, products, weeks, first and last week, and codes dropped as too short.
 
@@ -181,16 +211,6 @@ def demand_sample(demand: DataFrame, n: int = DEFAULT_CLEANING.sample_rows) -> D
     return demand.select(*DEMAND_COLUMNS).dropDuplicates().orderBy("stock_code", "week_start_date").limit(n)
 
 
-def prepared_demand(
-    lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(weekly lines, kept demand, unit prices) from raw invoice lines."""
-    weekly = weekly_lines(clean_transactions(lines, rules))
-    kept = filter_min_history(weekly, rules.min_weeks, deduplicate=False)
-    prices = unit_prices_from_weekly(weekly, rules.min_weeks)
-    return weekly, kept, prices
-
-
 # Reference SQL (DuckDB) over retail_lines / weekly_sales.
 WEEKLY_DEMAND_SQL = f"""
 SELECT StockCode AS stock_code, CAST(date_trunc('week', InvoiceDate) AS DATE) AS week_start_date,

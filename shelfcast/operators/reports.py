@@ -181,9 +181,11 @@ def top_saver(scored: DataFrame) -> Column:
 
 
 def product_summary(scored: DataFrame, stock_code: str | None = None) -> DataFrame:
-    """One product's economics, costs, savings and savings %; by default the top saver."""
-    code = F.lit(stock_code) if stock_code is not None else top_saver(scored)
-    one = product_savings(scored.where(F.col("stock_code") == code))
+    """One product's economics, costs, savings and savings %; by default the top saver (a top-1)."""
+    if stock_code is None:
+        one = product_savings(scored).orderBy(F.desc_nulls_last("savings"), F.asc("stock_code")).limit(1)
+    else:
+        one = product_savings(scored.where(F.col("stock_code") == stock_code))
     return one.select(
         "stock_code",
         "unit_price",
@@ -199,9 +201,14 @@ def product_summary(scored: DataFrame, stock_code: str | None = None) -> DataFra
 
 def product_weeks(scored: DataFrame, stock_code: str | None = None) -> DataFrame:
     """Week-by-week actuals, forecasts, orders and costs of one product; by default the top saver."""
-    code = F.lit(stock_code) if stock_code is not None else top_saver(scored)
+    if stock_code is None:
+        top = product_savings(scored).orderBy(F.desc_nulls_last("savings"), F.asc("stock_code")).limit(1)
+        # One row by construction, so the broadcast is bounded.
+        rows = scored.join(F.broadcast(top.select("stock_code")), "stock_code", "left_semi")
+    else:
+        rows = scored.where(F.col("stock_code") == stock_code)
     return (
-        scored.where(F.col("stock_code") == code)
+        rows
         .select(
             "stock_code",
             "week_start_date",
@@ -326,17 +333,24 @@ def cost_cube(forecasts: DataFrame, prices: DataFrame, costs: CostModel = DEFAUL
 def scenario_tier_costs(
     forecasts: DataFrame, prices: DataFrame, scenarios: DataFrame, costs: CostModel = DEFAULT_COSTS
 ) -> DataFrame:
-    """Per scenario and tier: products and both strategies' costs."""
+    """Per scenario and tier: products and both strategies' costs, from one reference to the cube."""
     cube = cost_cube(forecasts, prices, costs)
-    # tiers x levels rows by construction, so broadcasting it is bounded.
-    small = F.broadcast(cube)
     policy = scenario_tiers(scenarios, costs.levels)
-    dec = small.select("tier", F.col("level").alias("chosen_q"), F.col("short").alias("s_d"), F.col("excess").alias("e_d"))
-    acc = small.where(F.col("level") == 0.5).select(
-        "tier", F.col("short").alias("s_a"), F.col("excess").alias("e_a"), "n_products"
+    # The cube has tiers x levels rows by construction, so broadcasting it is bounded.
+    pairs = policy.join(F.broadcast(cube), "tier", "left")
+    at_choice = F.col("level") == F.col("chosen_q")
+    at_median = F.col("level") == F.lit(0.5)
+    per = pairs.groupBy("scenario_id", "tier").agg(
+        F.max("holding").alias("holding"),
+        F.max("margin").alias("margin"),
+        F.max("chosen_q").alias("chosen_q"),
+        F.max("n_products").alias("n_products"),
+        F.sum(F.when(at_median, F.col("short"))).alias("s_a"),
+        F.sum(F.when(at_median, F.col("excess"))).alias("e_a"),
+        F.sum(F.when(at_choice, F.col("short"))).alias("s_d"),
+        F.sum(F.when(at_choice, F.col("excess"))).alias("e_d"),
     )
-    joined = policy.join(F.broadcast(acc), "tier", "left").join(F.broadcast(dec), ["tier", "chosen_q"], "left")
-    return joined.select(
+    return per.select(
         "scenario_id",
         "tier",
         "holding",

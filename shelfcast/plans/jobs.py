@@ -90,7 +90,9 @@ def raw_to_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trailing_quantile_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stages.trailing_quantile_backtest(spark, table_path(tables_dir, "retail_lines"))
+    return stages.trailing_quantile_backtest(
+        spark, table_path(tables_dir, "retail_lines"), _store(spark, "trailing_quantile_backtest")
+    )
 
 
 def streaming_weekly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,8 +174,9 @@ def unit_prices_from_raw(spark, tables_dir):
 
 
 def price_path_diff(spark, tables_dir):
-    raw = _raw(spark, tables_dir)
-    return decisions.price_path_diff(demand.unit_prices(cleaning.clean_transactions(raw)), demand.unit_prices_from_raw(raw))
+    # The per-code table is small; checkpointing it keeps the tier cuts from rescanning the raw lines.
+    both = demand.price_paths(_raw(spark, tables_dir)).checkpoint()
+    return decisions.price_path_diff(both)
 
 
 def demand_summary(spark, tables_dir):

@@ -249,13 +249,21 @@ def raw_to_orders(
 def trailing_quantile_backtest(
     spark: SparkSession,
     raw_path: str,
+    store: StageStore,
     rules: CleaningRules = DEFAULT_CLEANING,
     spec: FeatureSpec = DEFAULT_FEATURES,
     costs: CostModel = DEFAULT_COSTS,
 ) -> DataFrame:
-    """Raw lines -> demand -> trailing 26-week empirical quantiles -> savings per price tier."""
+    """Raw lines -> demand -> trailing 26-week empirical quantiles -> savings per price tier.
+
+    The raw lines are scanned once into the published line summary; demand,
+    prices, cut values and forecasts all derive from that small table.
+    """
     lines = read_transactions(spark, raw_path)
-    _, kept, prices = demand.prepared_demand(lines, rules)
+    summary = store.read_path(store.write(demand.line_summary(lines, rules), "line_summary"))
+    weekly = demand.weekly_from_summary(summary)
+    kept = demand.filter_min_history(weekly, rules.min_weeks, deduplicate=False)
+    prices = demand.unit_prices_from_weekly(weekly, rules.min_weeks)
     forecasts = features.trailing_quantile_forecast(kept, spec, costs.levels)
     scored = decisions.score_orders(forecasts, prices, costs)
     return tier_savings(scored, prices, costs)
