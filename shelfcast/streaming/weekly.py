@@ -43,13 +43,18 @@ class AdditiveTable:
         self.keys = keys
         self.values = values
 
-    def committed(self) -> dict[str, str]:
-        """Committed batch id -> folder of its first committed attempt (one row per batch)."""
+    def _first_attempts(self) -> DataFrame | None:
         commits = read_commits(self.spark, f"{self.root}/commits")
         if commits is None:
-            return {}
-        first = commits.groupBy("batch").agg(F.min_by("path", "stamp").alias("path"))
-        return {r.batch: r.path for r in first.collect()}
+            return None
+        return commits.groupBy("batch").agg(
+            F.min_by("path", "stamp").alias("path"), F.min("stamp").alias("stamp")
+        )
+
+    def committed(self) -> dict[str, str]:
+        """Committed batch id -> folder of its first committed attempt (one row per batch)."""
+        first = self._first_attempts()
+        return {} if first is None else {r.batch: r.path for r in first.collect()}
 
     def merge(self, sums: DataFrame, batch_id: str) -> bool:
         """Commit one batch of per-key sums; False when the batch id was already merged."""
@@ -60,14 +65,47 @@ class AdditiveTable:
         append_commit(self.spark, f"{self.root}/commits", batch=batch_id, path=path, stamp=f"{time.time_ns():020d}")
         return True
 
+    def _live_parts(self) -> list[str]:
+        """The newest snapshot (if any) plus the first attempts committed after it."""
+        first = self._first_attempts()
+        if first is None:
+            return []
+        snapshots = read_commits(self.spark, f"{self.root}/snapshots")
+        paths: list[str] = []
+        cover = ""
+        if snapshots is not None:
+            latest = snapshots.orderBy(F.desc("stamp")).limit(1).collect()
+            if latest:
+                paths.append(latest[0].path)
+                cover = latest[0].cover
+        paths += [r.path for r in first.where(F.col("stamp") > F.lit(cover)).collect()]
+        return paths
+
     def read(self) -> DataFrame:
         """The merged table: one row per key with every committed part's values summed."""
-        parts = list(self.committed().values())
+        parts = self._live_parts()
         if not parts:
             raise FileNotFoundError(f"no merged batches under {self.root}")
         rows = self.spark.read.parquet(*parts)
         return rows.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
 
+    def compact(self) -> str:
+        """Write the merged table as a snapshot so later reads touch one part plus newer batches.
+
+        Parts stay in place (nothing is deleted); the snapshot records the newest
+        commit it covers, and batch ids stay committed, so replays remain no-ops.
+        """
+        first = self._first_attempts()
+        if first is None:
+            raise FileNotFoundError(f"no merged batches under {self.root}")
+        cover = first.agg(F.max("stamp")).first()[0]
+        merged = self.read()
+        stamp = f"{time.time_ns():020d}"
+        path = f"{self.root}/snapshots-data/v={stamp}-{uuid.uuid4().hex[:8]}"
+        merged.write.mode("errorifexists").parquet(path)
+        append_commit(self.spark, f"{self.root}/snapshots", path=path, cover=cover, stamp=stamp)
+        return path
+
 
 def batch_sums(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> tuple[DataFrame, DataFrame]:
     """(weekly demand sums of the clean lines, line counts of the rejected lines by rule)."""

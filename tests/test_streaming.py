@@ -70,3 +70,18 @@ def test_stream_restart_neither_loses_nor_double_counts(spark):
     rejected = {r.reason: r.n_lines for r in weekly.rejects_table(spark, f"{root}/tables").read().collect()}
     expect = {r.rule: r.removed for r in cleaning.cleaning_funnel(df).collect() if r.step > 0 and r.removed > 0}
     assert rejected == expect
+
+
+def test_compaction_keeps_the_sum_and_replays_stay_no_ops(spark):
+    df = lines(spark).withColumn("_pos", F.monotonically_increasing_id()).checkpoint()
+    positions = sorted(r._pos for r in df.select("_pos").collect())
+    root = fresh_root(spark)
+    bounds = [-1, positions[15], positions[30], positions[45], positions[-1]]
+    parts = [df.where((F.col("_pos") > bounds[i]) & (F.col("_pos") <= bounds[i + 1])).drop("_pos") for i in range(4)]
+    for i in range(3):
+        weekly.merge_weekly_demand(parts[i], root, f"b{i}")
+    weekly.demand_table(spark, root).compact()
+    assert not weekly.merge_weekly_demand(parts[0], root, "b0")
+    weekly.merge_weekly_demand(parts[3], root, "b3")
+    got = sorted(map(tuple, weekly.demand_table(spark, root).read().collect()))
+    assert got == batch_truth(df.drop("_pos"))
