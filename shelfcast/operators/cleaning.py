@@ -125,7 +125,7 @@ def _step_order():
     return Window.orderBy("step")
 
 
-# Reference SQL (DuckDB) for the cleaning rules over a table named retail_lines.
+# Equivalent DuckDB SQL, used by the tests, for the cleaning rules over a table named retail_lines.
 BLOCKLIST_SQL = ", ".join(f"'{code}'" for code in DEFAULT_CLEANING.blocklist)
 UNICODE_SPACE_CLASS = r"[\t\n\x0b\f\r\x85\p{Z}]"
 HAS_KEYS_SQL = "(StockCode IS NOT NULL AND InvoiceDate IS NOT NULL)"

@@ -225,7 +225,7 @@ def price_path_diff(both_prices: DataFrame, costs: CostModel = DEFAULT_COSTS) ->
     )
 
 
-# Reference SQL (DuckDB) over price_list and quantile_forecasts, default costs.
+# Equivalent DuckDB SQL, used by the tests, over price_list and quantile_forecasts, default costs.
 NEAREST_LEVEL_SQL = """CASE
   WHEN abs(0.333 - cr) <= abs(0.5 - cr) AND abs(0.333 - cr) <= abs(0.667 - cr)
        AND abs(0.333 - cr) <= abs(0.818 - cr) AND abs(0.333 - cr) <= abs(0.9 - cr) THEN 0.333
@@ -302,7 +302,7 @@ FROM ({prices_sql}) p, (SELECT quantile_cont(unit_price, 1.0 / 3.0) AS q_lo,
 
 
 def price_path_diff_sql(clean_prices_sql: str, raw_prices_sql: str) -> str:
-    """Reference SQL comparing two price paths, each tiered within its own codes."""
+    """Equivalent DuckDB SQL comparing two price paths, each tiered within its own codes."""
     return f"""
 SELECT stock_code, c.price_clean, r.price_raw, c.tier_clean, r.tier_raw,
        coalesce(c.tier_clean IS NOT NULL AND r.tier_raw IS NOT NULL AND c.tier_clean <> r.tier_raw, false) AS differs

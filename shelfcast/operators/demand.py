@@ -211,7 +211,7 @@ def demand_sample(demand: DataFrame, n: int = DEFAULT_CLEANING.sample_rows) -> D
     return demand.select(*DEMAND_COLUMNS).dropDuplicates().orderBy("stock_code", "week_start_date").limit(n)
 
 
-# Reference SQL (DuckDB) over retail_lines / weekly_sales.
+# Equivalent DuckDB SQL, used by the tests, over retail_lines / weekly_sales.
 WEEKLY_DEMAND_SQL = f"""
 SELECT StockCode AS stock_code, CAST(date_trunc('week', InvoiceDate) AS DATE) AS week_start_date,
        CAST(sum(Quantity) AS BIGINT) AS demand

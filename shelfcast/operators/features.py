@@ -264,7 +264,7 @@ def trailing_quantile_forecast(
     )
 
 
-# Reference SQL (DuckDB) over weekly_sales.
+# Equivalent DuckDB SQL, used by the tests, over weekly_sales.
 PANEL_SQL = """
 WITH d AS (SELECT DISTINCT stock_code, week_start_date, demand FROM weekly_sales),
 f AS (SELECT stock_code, min(week_start_date) AS first_week FROM d GROUP BY 1),

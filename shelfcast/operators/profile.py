@@ -193,7 +193,7 @@ def profile_table(weekly: DataFrame) -> DataFrame:
     return wide.select(F.inline(rows_array))
 
 
-# Reference SQL (DuckDB) over weekly_sales. Skewness uses central moments, since
+# Equivalent DuckDB SQL, used by the tests, over weekly_sales. Skewness uses central moments, since
 # DuckDB's skewness() is sample-corrected while the population form is wanted.
 DISTINCT_DEMAND_SQL = "SELECT DISTINCT stock_code, week_start_date, demand FROM weekly_sales"
 DEMAND_MOMENTS_SQL = f"""

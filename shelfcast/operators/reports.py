@@ -333,7 +333,7 @@ def cost_cube(forecasts: DataFrame, prices: DataFrame, costs: CostModel = DEFAUL
 def scenario_tier_costs(
     forecasts: DataFrame, prices: DataFrame, scenarios: DataFrame, costs: CostModel = DEFAULT_COSTS
 ) -> DataFrame:
-    """Per scenario and tier: products and both strategies' costs, from one reference to the cube."""
+    """Per scenario and tier: products and both strategies' costs, from a single use of the cube."""
     cube = cost_cube(forecasts, prices, costs)
     policy = scenario_tiers(scenarios, costs.levels)
     # The cube has tiers x levels rows by construction, so broadcasting it is bounded.
@@ -412,7 +412,7 @@ def scenario_policy(scenarios: DataFrame, levels: tuple[float, ...] = DEFAULT_CO
     return scenario_tiers(scenarios, levels).select("scenario_id", "tier", "holding", "margin", "cr", "chosen_q")
 
 
-# Reference SQL (DuckDB): scored rows as in decisions.SCORED_SQL, default costs.
+# Equivalent DuckDB SQL, used by the tests,: scored rows as in decisions.SCORED_SQL, default costs.
 
 REGRET_TOTALS_SQL = f"""
 SELECT sum(cost_accuracy) AS cost_accuracy, sum(cost_decision) AS cost_decision,

@@ -269,7 +269,7 @@ def trailing_quantile_backtest(
     return tier_savings(scored, prices, costs)
 
 
-# Reference SQL (DuckDB) for the trailing-quantile chain over retail_lines.
+# Equivalent DuckDB SQL, used by the tests, for the trailing-quantile chain over retail_lines.
 def _trailing_backtest_sql() -> str:
     from shelfcast.operators.decisions import SCORED_SQL
     from shelfcast.operators.demand import KEPT_DEMAND_SQL, UNIT_PRICES_SQL
