@@ -94,7 +94,6 @@ def demand_histogram(weekly: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
     Bin b covers [lo + (b-1)w, lo + bw); the last bin also holds the maximum.
     When all values are equal the range is widened by 0.5 on each side.
     """
-    spark = weekly.sparkSession
     scaled = _scaled(distinct_demand(weekly))
     ranges = (
         scaled.groupBy("scale")
@@ -122,11 +121,7 @@ def demand_histogram(weekly: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame
         .withColumn("bin", F.least(F.greatest(F.col("b1"), F.lit(1)), F.lit(bins)))
     )
     counts = binned.groupBy("scale", "bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = (
-        spark.range(1, bins + 1)
-        .select(F.col("id").cast("int").alias("bin"))
-        .join(F.broadcast(ranges), how="cross")
-    )
+    grid = ranges.select("scale", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (
         grid.join(counts, ["scale", "bin"], "left")
         .select(
