@@ -5,6 +5,7 @@ from shelfcast.functions.columns import (
     has_unicode_digit,
     nearest_level,
     pinball,
+    realized_cost,
     safe_pct,
     strip_unicode,
     week_start,
@@ -15,6 +16,7 @@ __all__ = [
     "has_unicode_digit",
     "nearest_level",
     "pinball",
+    "realized_cost",
     "safe_pct",
     "strip_unicode",
     "week_start",

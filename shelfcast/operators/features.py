@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.params import DEFAULT_FEATURES, QUANTILE_LEVELS, FeatureSpec, level_label
+from shelfcast.sources.tables import work_root
 
 FEATURE_COLUMNS: tuple[str, ...] = (
     "lag_1",
@@ -120,6 +121,7 @@ def encode_product(weekly: DataFrame) -> DataFrame:
     counts (one row per partition). The tagged codes are checkpointed so the
     range boundaries cannot change between the count and the final pass.
     """
+    work_root(weekly.sparkSession)
     codes = weekly.select("stock_code").distinct()
     tagged = (
         codes.repartitionByRange("stock_code")

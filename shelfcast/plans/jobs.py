@@ -175,6 +175,7 @@ def unit_prices_from_raw(spark, tables_dir):
 
 def price_path_diff(spark, tables_dir):
     # The per-code table is small; checkpointing it keeps the tier cuts from rescanning the raw lines.
+    work_root(spark)
     both = demand.price_paths(_raw(spark, tables_dir)).checkpoint()
     return decisions.price_path_diff(both)
 

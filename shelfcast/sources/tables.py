@@ -76,10 +76,12 @@ def work_root(spark: SparkSession) -> str:
     It is the cluster's ``spark.checkpoint.dir``. Only a local session without
     one gets a fresh temporary folder, which also becomes its checkpoint folder.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
