@@ -76,3 +76,25 @@ def test_tree_table_lists_every_tree(spark, fitted):
     n_trees = table.select("level", "tree").distinct().count()
     assert n_trees == sum(model.best_rounds())
     assert table.where(F.col("value").isNotNull()).count() == n_trees * (1 << model.depth)
+
+
+def test_many_partitions_merge_in_spark(spark):
+    """Forces the path used for large tables: histograms and leaf sketches merged by Spark aggregates."""
+    df = synthetic(spark, n=2000, seed=11).persist()
+    booster = QuantileBooster(
+        feature_cols=("x1", "x2"),
+        key_cols=("stock_code", "week"),
+        params=PARAMS,
+        rows_per_partition=200,
+        direct_reduce_partitions=2,
+        min_rows_per_partition=100,
+    )
+    model = booster.fit(df)
+    test = model.transform(df.where("split = 'test'")).toPandas()
+    train = df.where("split = 'train'").toPandas()
+    for k, q in enumerate(QUANTILE_LEVELS):
+        assert pinball(test.demand, test[f"pred_{k}"], q) < pinball(test.demand, np.quantile(train.demand, q), q)
+    for q in QUANTILE_LEVELS:
+        rows = [h for h in model.history if h[0] == q]
+        best = [h for h in rows if h[3]]
+        assert len(best) == 1 and (len(rows) == PARAMS.max_rounds or len(rows) == best[0][1] + PARAMS.patience)
