@@ -227,6 +227,33 @@ def product_weeks(scored: DataFrame, stock_code: str | None = None) -> DataFrame
     )
 
 
+def service_levels(scored: DataFrame) -> DataFrame:
+    """Per product, how often and how much each strategy's order fell short of demand.
+
+    For each strategy: stockout weeks (order < actual), the cycle service level
+    (share of weeks with no stockout) and the fill rate, 1 - shortfall units /
+    demanded units (null when nothing was demanded). Weeks with a null order
+    are skipped for that strategy.
+    """
+    a = F.col("actual").cast("double")
+    cols = []
+    for name, order in (("accuracy", F.col("accuracy_order")), ("decision", F.col("decision_order"))):
+        short = F.greatest(a - order, F.lit(0.0))
+        weeks = F.count(order)
+        stockouts = F.count_if(order < a)
+        demanded = F.sum(F.when(order.isNotNull(), a))
+        cols += [
+            stockouts.cast("bigint").alias(f"stockout_weeks_{name}"),
+            F.try_divide(weeks - stockouts, weeks).cast("double").alias(f"service_level_{name}"),
+            F.when(demanded > 0, F.lit(1.0) - F.sum(F.when(order.isNotNull(), short)) / demanded).alias(
+                f"fill_rate_{name}"
+            ),
+        ]
+    return scored.groupBy("stock_code").agg(
+        F.max("tier").alias("tier"), F.count(F.lit(1)).cast("bigint").alias("n_weeks"), *cols
+    )
+
+
 def annualized_savings(scored: DataFrame, weeks_per_year: int = 52) -> DataFrame:
     """Test-window savings scaled to a year: savings * 52 / number of test weeks."""
     t = scored.agg(
@@ -554,3 +581,19 @@ FROM ({HOLDING_SWEEP_SQL})
 SCENARIO_POLICY_SQL = SCENARIO_POLICY_SQL.replace("{scenarios}", "cost_scenarios")
 SCENARIO_BACKTEST_SQL = SCENARIO_BACKTEST_SQL.replace("{scenarios}", "cost_scenarios")
 SCENARIO_TIER_SAVINGS_SQL = SCENARIO_TIER_SAVINGS_SQL.replace("{scenarios}", "cost_scenarios")
+SERVICE_LEVELS_SQL = f"""
+SELECT stock_code, max(tier) AS tier, CAST(count(*) AS BIGINT) AS n_weeks,
+  CAST(count(*) FILTER (WHERE accuracy_order < actual) AS BIGINT) AS stockout_weeks_accuracy,
+  (count(accuracy_order) - count(*) FILTER (WHERE accuracy_order < actual)) / count(accuracy_order)
+    AS service_level_accuracy,
+  CASE WHEN sum(CASE WHEN accuracy_order IS NOT NULL THEN actual END) > 0 THEN
+    1.0 - sum(CASE WHEN accuracy_order IS NOT NULL THEN greatest(actual - accuracy_order, 0.0) END)
+        / sum(CASE WHEN accuracy_order IS NOT NULL THEN actual END) END AS fill_rate_accuracy,
+  CAST(count(*) FILTER (WHERE decision_order < actual) AS BIGINT) AS stockout_weeks_decision,
+  (count(decision_order) - count(*) FILTER (WHERE decision_order < actual)) / count(decision_order)
+    AS service_level_decision,
+  CASE WHEN sum(CASE WHEN decision_order IS NOT NULL THEN actual END) > 0 THEN
+    1.0 - sum(CASE WHEN decision_order IS NOT NULL THEN greatest(actual - decision_order, 0.0) END)
+        / sum(CASE WHEN decision_order IS NOT NULL THEN actual END) END AS fill_rate_decision
+FROM ({SCORED_SQL}) GROUP BY stock_code
+"""

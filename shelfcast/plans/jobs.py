@@ -378,6 +378,10 @@ def product_weeks(spark, tables_dir):
     return reports.product_weeks(_scored(spark, tables_dir))
 
 
+def service_levels(spark, tables_dir):
+    return reports.service_levels(_scored(spark, tables_dir))
+
+
 def annualized_savings(spark, tables_dir):
     return reports.annualized_savings(_scored(spark, tables_dir))
 

@@ -106,3 +106,12 @@ def test_sweep_at_default_holding_equals_totals(spark):
     assert sweep[0.1].savings == pytest.approx(t.savings)
     scen = reports.scenario_backtest(fc, prices, reports.holding_grid(spark, CostModel(), 10, 10)).first()
     assert scen.cost_decision == pytest.approx(t.cost_decision)
+
+
+def test_service_levels(spark):
+    fc, prices = fixture(spark)
+    got = {r.stock_code: r for r in reports.service_levels(decisions.score_orders(fc, prices)).collect()}
+    b, a = got["B"], got["A"]
+    assert (b.stockout_weeks_accuracy, b.stockout_weeks_decision) == (1, 1)
+    assert b.fill_rate_accuracy == pytest.approx(0.4) and b.fill_rate_decision == pytest.approx(0.8)
+    assert a.service_level_accuracy == 1.0 and a.fill_rate_accuracy is None
