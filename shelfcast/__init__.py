@@ -28,3 +28,10 @@ __all__ = [
     "CostModel",
     "FeatureSpec",
 ]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive the package's functions themselves, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
