@@ -5,10 +5,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, mixing, quality, sharding
+from shelfcast.llm import decontamination, mixing, ngram_join, quality, secret_scan, sharding, token_counts, toxicity, url_rules
 from shelfcast.sources.tables import table_path
 
 
@@ -41,3 +43,30 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
     )
     return found.drop("text_hash")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every document, with the vocabulary in the folder ``TOKENIZER_DIR``."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page."""
+    pages = _table(spark, tables_dir, "pages")
+    return url_rules.judge_urls(pages, url_rules.default_rules(pages))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets found in every document."""
+    return secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near duplicates and number of links of every document."""
+    return ngram_join.near_duplicates(_table(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_links")

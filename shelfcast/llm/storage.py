@@ -32,3 +32,12 @@ def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "inner
     beyond that the join shuffles, and adaptive execution splits hot keys.
     """
     return df.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on, how)
+
+
+def smallest_hashes(df: DataFrame, columns: list[str], rows: int) -> DataFrame:
+    """About ``rows`` rows, those with the smallest hash of ``columns``: the same ones on every run."""
+    total = df.count()
+    if total <= rows:
+        return df
+    limit = int(2**63 * (2 * rows / total - 1))
+    return df.where(F.xxhash64(*columns) < F.lit(limit))
