@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, mixing, ngram_join, quality, secret_scan, sharding, token_counts, toxicity, url_rules
+from shelfcast.llm import decontamination, mixing, ngram_join, quality, repeated_text, secret_scan, sharding, token_counts, toxicity, url_rules
 from shelfcast.sources.tables import table_path
 
 
@@ -70,3 +70,8 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates and number of links of every document."""
     return ngram_join.near_duplicates(_table(spark, tables_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its repeated passages, as counts and a digest."""
+    return repeated_text.without_repeats(_table(spark, tables_dir, "documents")).drop("kept")

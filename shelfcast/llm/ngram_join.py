@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import whole_groups
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.storage import join_small, saved
 from shelfcast.llm.text import words_of
@@ -160,24 +161,17 @@ def _pairs(group: np.ndarray, block: np.ndarray, alone: np.ndarray) -> Iterator[
 
 def _alive(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Members of sorted groups that have a promising partner there."""
-    kept = None
-    for frame in frames:
-        frame = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
-        last = frame.group.iloc[-1] if len(frame) else None
-        kept = frame[frame.group == last]  # the group may go on in the next batch
-        yield _with_partner(frame[frame.group != last])
-    if kept is not None:
-        yield _with_partner(kept)
+    for frame in whole_groups(frames, "group"):
+        yield _with_partner(frame)
 
 
 def _with_partner(frame: pd.DataFrame) -> pd.DataFrame:
     alive = np.zeros(len(frame), bool)
-    if len(frame):
-        values, band = _matrix(frame.signature), frame.band.to_numpy()
-        columns = (frame[c].to_numpy() for c in ("group", "block", "alone"))
-        for a, b in _pairs(*columns):
-            going = promising(values, a, b, band[a])
-            alive[a[going]] = alive[b[going]] = True
+    values, band = _matrix(frame.signature), frame.band.to_numpy()
+    columns = (frame[c].to_numpy() for c in ("group", "block", "alone"))
+    for a, b in _pairs(*columns):
+        going = promising(values, a, b, band[a])
+        alive[a[going]] = alive[b[going]] = True
     return frame.loc[alive, ["group", "band", "block", "alone", "node"]]
 
 

@@ -25,13 +25,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def join_small(df: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def join_small(
+    df: DataFrame, small: DataFrame, on: list[str], how: str = "inner", limit: int = BROADCAST_ROWS
+) -> DataFrame:
     """Join with a saved table that is usually small.
 
-    The table is counted first. It is broadcast up to ``BROADCAST_ROWS`` rows;
+    The table is counted first. It is broadcast up to ``limit`` rows;
     beyond that the join shuffles, and adaptive execution splits hot keys.
     """
-    return df.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, on, how)
+    return df.join(F.broadcast(small) if small.count() <= limit else small, on, how)
 
 
 def smallest_hashes(df: DataFrame, columns: list[str], rows: int) -> DataFrame:
