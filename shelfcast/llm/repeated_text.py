@@ -33,7 +33,7 @@ ANCHOR = 200
 SLICE = 1 << 19
 PLACE_BITS = 20
 #: Groups of more stretches than this are resolved by hashes.
-MAX_GROUP = 64
+MAX_GROUP = 1024
 #: Ids of texts are eight bytes each, so more of them can be broadcast.
 BROADCAST_IDS = 1_000_000
 
