@@ -34,7 +34,7 @@ SLICE = 1 << 19
 PLACE_BITS = 20
 #: Groups of more stretches than this are resolved by hashes.
 MAX_GROUP = 1024
-#: Ids of texts are eight bytes each, so more of them can be broadcast.
+#: Ids of texts and byte ranges take 16 bytes at most, so more of them can be broadcast.
 BROADCAST_IDS = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
@@ -152,7 +152,7 @@ def _cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for r in found:
                 part = text[r["start"] : r["start"] + r["count"] + LENGTH - 1]
                 hashes = None
-                if r["members"] > MAX_GROUP:
+                if r["large"]:
                     at = np.arange(r["count"])
                     hashes = StringHashes(np.frombuffer(part, np.uint8)).of(at, at + LENGTH).view(np.int64)
                     part = None
@@ -175,7 +175,7 @@ def _compared(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["node", "begin", "end"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, max_group: int = MAX_GROUP) -> DataFrame:
     """node (hash of the text), begin and end of byte ranges whose 400-byte strings are repeated; they may overlap."""
     texts = docs.select(F.xxhash64("text").alias("node"), F.col("text").cast("binary").alias("bytes")).where(
         F.length("bytes") >= LENGTH
@@ -199,7 +199,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     open_ = saved(distinct.join(groups, "anchor").select("anchor", "members", "one.*"), "open-stretches")
     # As many per text as fit into it.
     by_text = open_.groupBy("node").agg(
-        F.collect_list(F.struct("anchor", "members", "start", "count", "offset")).alias("found")
+        F.collect_list(F.struct("anchor", (F.col("members") > max_group).alias("large"), "start", "count", "offset")).alias("found")
     )
     nodes = saved(open_.select("node").distinct(), "open-texts")
     wanted = join_small(texts, nodes, ["node"], "left_semi", BROADCAST_IDS).dropDuplicates(["node"])
@@ -234,15 +234,22 @@ def _joined(spans: list[tuple[int, int]]) -> list[list[int]]:
     return out
 
 
+def _merged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        joined = [_joined([(s["begin"], s["end"]) for s in spans]) for spans in frame.spans]
+        yield pd.DataFrame({"node": frame.node, "spans": joined})
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, kept (the remaining bytes), n_bytes, n_removed, n_spans and kept_sha256 of every document.
 
     Null texts are empty, texts under 400 bytes stay whole, and of equal long texts
     nothing stays. Strings are judged on the input, not on what is left.
     """
-    spans = saved(
-        repeated_spans(docs).distinct().groupBy("node").agg(F.collect_list(F.struct("begin", "end")).alias("spans")), "spans"
-    )
+    listed = repeated_spans(docs).distinct().groupBy("node").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = saved(listed.mapInPandas(_merged, "node long, spans array<array<long>>"), "spans")
+    if (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= BROADCAST_IDS:
+        spans = F.broadcast(spans)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("node"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"))
 
     def cleaned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -250,7 +257,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             rows = []
             for text, spans in zip(frame.bytes, frame.spans):
                 text = bytes(text)
-                runs = _joined([] if spans is None else [(s["begin"], s["end"]) for s in spans])
+                runs = [] if spans is None else spans
                 edges = [0, *(x for run in runs for x in run), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((kept, len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
@@ -259,6 +266,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield out
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return join_small(keyed, spans, ["node"], "left").mapInPandas(
+    return keyed.join(spans, "node", "left").mapInPandas(
         cleaned, f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
