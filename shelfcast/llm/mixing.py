@@ -135,7 +135,9 @@ def _plan(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return sized, targets, saved(hash_thresholds(sized, targets), "mix-thresholds")
 
 
-_COPIES = F.col("repeats") + (F.col("place") < F.col("threshold")).cast("long")
+def _copies(prefix: str = "") -> Column:
+    """How often a document that carries its source's threshold is taken."""
+    return F.col(f"{prefix}repeats") + (F.col(f"{prefix}place") < F.col(f"{prefix}threshold")).cast("long")
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
@@ -147,7 +149,7 @@ def mix_report(docs: DataFrame) -> DataFrame:
     sized, targets, thresholds = _plan(docs)
     per_source = saved(targets.withColumn("source_key", _source_key(F.col("source"))).drop("source").join(thresholds, "source_key"), "mix-plan")
     return join_small(sized, per_source, ["source_key"]).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * _COPIES).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * _copies()).alias("taken")
     )
 
 
@@ -156,9 +158,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     _, _, thresholds = _plan(docs)
     names = {"source_key": "__source_key", "repeats": "__repeats", "threshold": "__threshold"}
     keyed = docs.withColumns({"__source_key": _source_key(F.col("source")), "__place": _place("doc_id", "text")})
-    copies = F.col("__repeats") + (F.col("__place") < F.col("__threshold")).cast("long")
     return (
         join_small(keyed, thresholds.withColumnsRenamed(names), ["__source_key"])
-        .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        .withColumn("__copy", F.explode(F.array_repeat(F.lit(0), _copies("__").cast("int"))))
         .select(*docs.columns)
     )
