@@ -31,8 +31,13 @@ def not_cancelled() -> Column:
     return ~F.coalesce(F.col("Invoice").startswith("C"), F.lit(False))
 
 
+def sold() -> Column:
+    """As a filter, the same as :func:`positive_sale`, in a form that reaches the scan."""
+    return (F.col("Quantity") > 0) & (F.col("Price") > 0)
+
+
 def positive_sale() -> Column:
-    return F.coalesce((F.col("Quantity") > 0) & (F.col("Price") > 0), F.lit(False))
+    return F.coalesce(sold(), F.lit(False))
 
 
 def is_product(rules: CleaningRules = DEFAULT_CLEANING) -> Column:
@@ -62,7 +67,7 @@ def drop_cancellations(lines: DataFrame) -> DataFrame:
 
 
 def keep_positive_sales(lines: DataFrame) -> DataFrame:
-    return lines.where(positive_sale())
+    return lines.where(sold())
 
 
 def drop_non_product_codes(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
@@ -78,7 +83,7 @@ def clean_predicate(rules: CleaningRules = DEFAULT_CLEANING) -> Column:
 
 def clean_transactions(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> DataFrame:
     """Lines that pass all four rules; the result does not depend on rule order."""
-    return lines.where(clean_predicate(rules))
+    return lines.where(has_keys() & sold()).where(clean_predicate(rules))
 
 
 def rejection_reason(rules: CleaningRules = DEFAULT_CLEANING) -> Column:

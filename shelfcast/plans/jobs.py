@@ -98,7 +98,7 @@ def trailing_quantile_backtest(spark: SparkSession, tables_dir: str) -> DataFram
 def streaming_weekly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams the raw lines table through the incremental demand job and returns the table."""
     root = f"{work_root(spark)}/shelfcast/streaming_weekly_demand/{uuid.uuid4().hex}"
-    source = streaming.stream_source(spark, tables_dir, "retail_lines.parquet")
+    source = streaming.stream_table(spark, table_path(tables_dir, "retail_lines"))
     query = streaming.start_weekly_demand_stream(spark, source, f"{root}/tables", f"{root}/checkpoint")
     query.awaitTermination()
     return streaming.demand_table(spark, f"{root}/tables").read()
@@ -151,9 +151,9 @@ def cleaning_funnel(spark, tables_dir):
 
 
 def quarantine_transactions(spark, tables_dir):
-    quarantined, _ = stages.split_lines(
-        spark, table_path(tables_dir, "retail_lines"), _store(spark, "quarantine_transactions")
-    )
+    store = _store(spark, "quarantine_transactions")
+    quarantined, clean = stages.split_lines(spark, table_path(tables_dir, "retail_lines"), store)
+    store.write(demand.weekly_demand(clean), "demand")
     return quarantined
 
 
@@ -235,7 +235,9 @@ def encode_product(spark, tables_dir):
 
 
 def drop_warmup(spark, tables_dir):
-    return features.drop_warmup(_panel(spark, tables_dir))
+    panel = _panel(spark, tables_dir)
+    _store(spark, "drop_warmup").write(features.warmup_report(panel), "warmup_report")
+    return features.drop_warmup(panel)
 
 
 def feature_table(spark, tables_dir):

@@ -3,7 +3,6 @@
 from shelfcast.sources.tables import (
     RAW_COLUMNS,
     StageStore,
-    demand_schema,
     read_table,
     read_transactions,
     table_path,
@@ -13,7 +12,6 @@ from shelfcast.sources.tables import (
 __all__ = [
     "RAW_COLUMNS",
     "StageStore",
-    "demand_schema",
     "read_table",
     "read_transactions",
     "table_path",

@@ -16,7 +16,6 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # The five raw columns the pipeline uses, with their declared types.
 RAW_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -27,13 +26,14 @@ RAW_COLUMNS: tuple[tuple[str, str], ...] = (
     ("Price", "double"),
 )
 
-demand_schema = T.StructType(
-    [
-        T.StructField("stock_code", T.StringType()),
-        T.StructField("week_start_date", T.DateType()),
-        T.StructField("demand", T.LongType()),
-    ]
-)
+#: Types of the stage tables' columns, for files that carry none. Product codes stay text.
+STAGE_TYPES = {
+    "week_start_date": "date",
+    "demand": "bigint",
+    "actual": "bigint",
+    "unit_price": "double",
+    **dict.fromkeys(("p33", "p50", "p67", "p82", "p90"), "double"),
+}
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -44,12 +44,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read a stage table (Parquet by default, CSV with header when the path ends in .csv).
 
+    Columns of a CSV file get their declared types (``STAGE_TYPES``).
+
     Fails with FileNotFoundError when the input does not exist.
     """
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     try:
         if fmt == "csv":
-            return spark.read.option("header", True).csv(path)
+            table = spark.read.option("header", True).csv(path)
+            return table.withColumns({c: F.col(c).cast(t) for c, t in STAGE_TYPES.items() if c in table.columns})
         return spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):

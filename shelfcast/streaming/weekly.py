@@ -16,6 +16,7 @@ nothing is lost or counted twice.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.columns import week_start
 from shelfcast.operators.cleaning import rejection_reason
 from shelfcast.params import DEFAULT_CLEANING, CleaningRules
-from shelfcast.sources.tables import RAW_COLUMNS, append_commit, read_commits
+from shelfcast.sources.tables import RAW_COLUMNS, append_commit, read_commits, read_table
 
 
 class AdditiveTable:
@@ -65,42 +66,44 @@ class AdditiveTable:
         append_commit(self.spark, f"{self.root}/commits", batch=batch_id, path=path, stamp=f"{time.time_ns():020d}")
         return True
 
-    def _live_parts(self) -> list[str]:
-        """The newest snapshot (if any) plus the first attempts committed after it."""
+    def _live_parts(self) -> tuple[list[str], list[str]]:
+        """What makes up the table now: the newest snapshot (if any), and the parts that it does not hold.
+
+        The second list names all parts, those within the snapshot included.
+        """
         first = self._first_attempts()
         if first is None:
-            return []
+            return [], []
+        parts = [r.path for r in first.select("path").collect()]
         snapshots = read_commits(self.spark, f"{self.root}/snapshots")
-        paths: list[str] = []
-        cover = ""
-        if snapshots is not None:
-            latest = snapshots.orderBy(F.desc("stamp")).limit(1).collect()
-            if latest:
-                paths.append(latest[0].path)
-                cover = latest[0].cover
-        paths += [r.path for r in first.where(F.col("stamp") > F.lit(cover)).collect()]
-        return paths
+        latest = None if snapshots is None else snapshots.orderBy(F.desc("stamp")).first()
+        if latest is None:
+            return parts, parts
+        held = {r.part for r in self.spark.read.parquet(latest.cover).collect()}
+        return [latest.path, *(p for p in parts if p not in held)], parts
 
     def read(self) -> DataFrame:
         """The merged table: one row per key with every committed part's values summed."""
-        parts = self._live_parts()
-        if not parts:
+        return self._merged(self._live_parts()[0])
+
+    def _merged(self, paths: list[str]) -> DataFrame:
+        if not paths:
             raise FileNotFoundError(f"no merged batches under {self.root}")
-        rows = self.spark.read.parquet(*parts)
+        rows = self.spark.read.parquet(*paths)
         return rows.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
 
     def compact(self) -> str:
         """Write the merged table as a snapshot so later reads touch one part plus newer batches.
 
-        Parts stay in place (nothing is deleted); the snapshot records the newest
-        commit it covers, and batch ids stay committed, so replays remain no-ops.
+        Parts stay in place (nothing is deleted); the snapshot lists the parts it
+        holds, as read from the log once, so a batch committed meanwhile is neither
+        lost nor counted twice. Batch ids stay committed, so replays remain no-ops.
         """
-        first = self._first_attempts()
-        if first is None:
-            raise FileNotFoundError(f"no merged batches under {self.root}")
-        cover = first.agg(F.max("stamp")).first()[0]
-        merged = self.read()
+        live, parts = self._live_parts()
+        merged = self._merged(live)
         stamp = f"{time.time_ns():020d}"
+        cover = f"{self.root}/snapshots-cover/v={stamp}-{uuid.uuid4().hex[:8]}"
+        self.spark.createDataFrame([(p,) for p in parts], "part string").write.parquet(cover)
         path = f"{self.root}/snapshots-data/v={stamp}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("errorifexists").parquet(path)
         append_commit(self.spark, f"{self.root}/snapshots", path=path, cover=cover, stamp=stamp)
@@ -158,18 +161,30 @@ def start_weekly_demand_stream(
     """Start the streaming job: ``source`` is a streaming DataFrame of raw invoice lines.
 
     Each micro-batch is merged into the demand table under ``root`` with its
-    epoch id as batch id; progress lives in ``checkpoint``. Returns the
-    StreamingQuery.
+    epoch id as part of its batch id; progress lives in ``checkpoint``. A new
+    checkpoint needs a new ``root``. Returns the StreamingQuery.
     """
 
+    # Epochs count from 0 in every checkpoint, so batch ids name the checkpoint too.
+    stream = f"stream-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}"
+    others = {b for b in demand_table(spark, root).committed() if b.startswith("stream-") and not b.startswith(stream)}
+    if others:
+        raise ValueError(f"{root} holds lines streamed with another checkpoint; they would count twice")
+
     def merge_epoch(batch: DataFrame, epoch_id: int) -> None:
-        merge_weekly_demand(batch, root, f"epoch-{epoch_id:012d}", rules)
+        merge_weekly_demand(batch, root, f"{stream}-{epoch_id:012d}", rules)
 
     writer = source.writeStream.foreachBatch(merge_epoch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """Raw invoice lines of one table, a Parquet file or a folder of part files, as a stream."""
+    # Only as a pattern may a stream's path name a single file.
+    return spark.readStream.schema(read_table(spark, path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def stream_source(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Raw invoice lines arriving as Parquet files under ``folder`` (searched recursively,
     so arriving Parquet folders count too), matched by the file-name ``pattern``."""

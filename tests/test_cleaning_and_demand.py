@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, demand
 from shelfcast.params import CleaningRules
+from shelfcast.sources.tables import read_table, read_transactions
 
 RAW_SCHEMA = (
     "Invoice string, StockCode string, Description string, Quantity bigint, "
@@ -131,3 +132,16 @@ def test_funnel_reason_counts_agree(spark):
     counts = {r.reason: r["count"] for r in cleaning.quarantine_transactions(raw).groupBy("reason").count().collect()}
     assert counts == removed
     assert raw.where(F.col("Invoice").isNull()).count() == 1
+
+
+def test_sales_filter_reaches_the_scan(spark, tiny):
+    kept = cleaning.keep_positive_sales(read_transactions(spark, f"{tiny}/retail_lines.parquet"))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThan(Quantity,0)" in plan and "GreaterThan(Price,0.0)" in plan
+
+
+def test_csv_stage_table_has_declared_types(spark, tmp_path):
+    path = str(tmp_path / "demand.csv")
+    spark.createDataFrame([("00123", "2024-01-01", 5)], "stock_code string, week_start_date string, demand long").write.option("header", True).csv(path)
+    row = read_table(spark, path).first()
+    assert (row.stock_code, str(row.week_start_date), row.demand) == ("00123", "2024-01-01", 5)

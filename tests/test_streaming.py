@@ -3,6 +3,7 @@
 import datetime as dt
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, demand
@@ -85,3 +86,32 @@ def test_compaction_keeps_the_sum_and_replays_stay_no_ops(spark):
     weekly.merge_weekly_demand(parts[3], root, "b3")
     got = sorted(map(tuple, weekly.demand_table(spark, root).read().collect()))
     assert got == batch_truth(df.drop("_pos"))
+
+
+def test_batch_committed_during_compaction_counts_once(spark, monkeypatch):
+    df = lines(spark).checkpoint()
+    root = fresh_root(spark)
+    weekly.merge_weekly_demand(df, root, "b0")
+    table = weekly.demand_table(spark, root)
+    merged = weekly.AdditiveTable._merged
+
+    def with_late_batch(self, paths):
+        weekly.merge_weekly_demand(df, root, "b1")
+        return merged(self, paths)
+
+    monkeypatch.setattr(weekly.AdditiveTable, "_merged", with_late_batch)
+    table.compact()
+    monkeypatch.undo()
+    once = {(c, w): d for c, w, d in batch_truth(df)}
+    assert {(r.stock_code, r.week_start_date): r.demand for r in table.read().collect()} == {k: 2 * d for k, d in once.items()}
+
+
+def test_stream_reads_a_folder_table_and_refuses_a_second_checkpoint(spark):
+    df = lines(spark).checkpoint()
+    root = fresh_root(spark)
+    df.repartition(3).write.parquet(f"{root}/retail_lines.parquet")
+    source = weekly.stream_table(spark, f"{root}/retail_lines.parquet")
+    weekly.start_weekly_demand_stream(spark, source, f"{root}/tables", f"{root}/first").awaitTermination()
+    assert sorted(map(tuple, weekly.demand_table(spark, f"{root}/tables").read().collect())) == batch_truth(df)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        weekly.start_weekly_demand_stream(spark, source, f"{root}/tables", f"{root}/second")
