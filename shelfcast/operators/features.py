@@ -27,6 +27,8 @@ FEATURE_COLUMNS: tuple[str, ...] = (
     "month",
     "stock_code_cat",
 )
+# What the forecast models see: a product is known to them by its demand in the training weeks.
+MODEL_COLUMNS: tuple[str, ...] = (*FEATURE_COLUMNS[:-1], "train_demand")
 
 
 def by_product() -> Window:
@@ -147,15 +149,9 @@ def encode_product(weekly: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, codes: DataFrame | None = None) -> DataFrame:
-    """Past-only features for every panel row with a full history.
-
-    ``codes`` is the product index (from :func:`encode_product`); it is built
-    from ``weekly`` when not given.
-    """
-    panel = zero_fill_panel(weekly, spec.zero_fill)
-    index = codes if codes is not None else encode_product(weekly)
-    feats = panel.select(
+def history_features(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
+    """Past-only features for every panel row with a full history, without the product index."""
+    feats = zero_fill_panel(weekly, spec.zero_fill).select(
         "stock_code",
         "week_start_date",
         "demand",
@@ -163,17 +159,34 @@ def feature_table(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, codes
         *rolling_columns(spec.rolling_window),
         *calendar_columns(),
         warmup_flag(spec).alias("_warm"),
-    ).where(~F.col("_warm"))
-    return feats.join(index, "stock_code", "left").select(
-        "stock_code",
-        "week_start_date",
-        "demand",
-        *[f"lag_{k}" for k in spec.lags],
-        f"roll_mean_{spec.rolling_window}",
-        f"roll_std_{spec.rolling_window}",
-        "woy",
-        "month",
-        "stock_code_cat",
+    )
+    return feats.where(~F.col("_warm")).drop("_warm")
+
+
+def feature_table(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, codes: DataFrame | None = None) -> DataFrame:
+    """:func:`history_features` with the product index ``stock_code_cat``.
+
+    ``codes`` is the index (from :func:`encode_product`); it is built from
+    ``weekly`` when not given.
+    """
+    index = codes if codes is not None else encode_product(weekly)
+    feats = history_features(weekly, spec)
+    return feats.join(index, "stock_code", "left").select(*feats.columns, "stock_code_cat")
+
+
+def with_train_demand(rows: DataFrame, prior_weeks: int = 10) -> DataFrame:
+    """Adds ``train_demand``, the product's mean demand in its rows with ``split`` 'train'.
+
+    It tells products apart in an order that a tree can split. A short history
+    is drawn towards the mean of all products, as if ``prior_weeks`` more weeks
+    had sold that; a product without training weeks gets null.
+    """
+    trained = F.when(F.col("split") == "train", F.col("demand"))
+    overall = rows.agg(F.avg(trained)).scalar()
+    product = Window.partitionBy("stock_code")
+    n = F.count(trained).over(product)
+    return rows.withColumn(
+        "train_demand", F.when(n > 0, (F.sum(trained).over(product) + prior_weeks * overall) / (n + prior_weeks))
     )
 
 

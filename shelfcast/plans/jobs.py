@@ -245,11 +245,11 @@ def feature_table(spark, tables_dir):
 
 
 def time_split(spark, tables_dir):
-    return features.time_split(features.feature_table(_weekly(spark, tables_dir)))
+    return features.time_split(features.history_features(_weekly(spark, tables_dir)))
 
 
 def split_summary(spark, tables_dir):
-    return features.split_summary(features.feature_table(_weekly(spark, tables_dir)))
+    return features.split_summary(features.history_features(_weekly(spark, tables_dir)))
 
 
 def trailing_quantile_forecast(spark, tables_dir):

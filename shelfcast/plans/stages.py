@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import safe_pct
 from shelfcast.operators import cleaning, decisions, demand, evaluation, features, reports
-from shelfcast.operators.boosting import QUICK_BOOST, BoostParams, QuantileBooster, QuantileBoostModel
+from shelfcast.operators.boosting import BoostParams, QuantileBooster, QuantileBoostModel
 from shelfcast.params import (
     DEFAULT_CLEANING,
     DEFAULT_COSTS,
@@ -89,26 +89,26 @@ class ForecastResult:
 
 
 def model_rows(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
-    """Feature rows with their chronological split; fails below 21 distinct weeks."""
-    return features.with_split(features.feature_table(weekly, spec), spec)
+    """Model features with the chronological split; fails below 21 distinct weeks."""
+    return features.with_train_demand(features.with_split(features.history_features(weekly, spec), spec))
 
 
 def fit_quantile_model(
     weekly: DataFrame,
     spec: FeatureSpec = DEFAULT_FEATURES,
-    params: BoostParams = QUICK_BOOST,
+    params: BoostParams = BoostParams(),
     levels: tuple[float, ...] = QUANTILE_LEVELS,
 ) -> tuple[QuantileBoostModel, DataFrame]:
     """One global model per level, trained on the train weeks and stopped on the valid weeks."""
     rows = model_rows(weekly, spec).persist()
-    booster = QuantileBooster(levels=levels, feature_cols=features.FEATURE_COLUMNS, params=params)
+    booster = QuantileBooster(levels=levels, feature_cols=features.MODEL_COLUMNS, params=params)
     return booster.fit(rows), rows
 
 
 def test_predictions(model: QuantileBoostModel, rows: DataFrame) -> DataFrame:
     """Raw (unsorted) predictions for the test weeks, one column per level."""
     test = rows.where(F.col("split") == "test").select(
-        "stock_code", "week_start_date", "demand", *features.FEATURE_COLUMNS
+        "stock_code", "week_start_date", "demand", *features.MODEL_COLUMNS
     )
     return model.transform(test)
 
@@ -140,7 +140,7 @@ def forecast_quantiles(
     weekly: DataFrame,
     store: StageStore,
     spec: FeatureSpec = DEFAULT_FEATURES,
-    params: BoostParams = QUICK_BOOST,
+    params: BoostParams = BoostParams(),
     levels: tuple[float, ...] = QUANTILE_LEVELS,
 ) -> ForecastResult:
     """Fit, predict the test weeks, rearrange, evaluate, and publish forecasts and report."""
@@ -223,7 +223,7 @@ def raw_to_orders(
     store: StageStore,
     rules: CleaningRules = DEFAULT_CLEANING,
     spec: FeatureSpec = DEFAULT_FEATURES,
-    params: BoostParams = QUICK_BOOST,
+    params: BoostParams = BoostParams(),
     costs: CostModel = DEFAULT_COSTS,
 ) -> DataFrame:
     """Raw lines -> demand -> model forecasts -> newsvendor orders -> savings per price tier.

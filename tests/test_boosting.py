@@ -1,15 +1,15 @@
-"""Quantile booster on continuous rows built in the test."""
-
-from dataclasses import replace
+"""Quantile booster on rows built in the test and on the weekly sales."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.boosting import QUICK_BOOST, QuantileBooster
+from shelfcast.operators.boosting import BoostParams, QuantileBooster, bin_edges, cell_value, residual_cell
+from shelfcast.operators import features
 from shelfcast.params import QUANTILE_LEVELS
+from shelfcast.plans import stages
 
-PARAMS = replace(QUICK_BOOST, max_depth=3, min_rows_per_leaf=20, patience=10, max_rounds=60)
+PARAMS = BoostParams(learning_rate=0.3, max_depth=3, min_rows_per_leaf=20, patience=10, max_rounds=60)
 
 
 def synthetic(spark, n=3000, seed=7):
@@ -55,19 +55,67 @@ def test_history_follows_the_stopping_rule(spark, fitted):
         best = [h for h in rows if h[3]]
         assert len(best) == 1
         assert len(rows) == PARAMS.max_rounds or len(rows) == best[0][1] + PARAMS.patience
-        assert best[0][2] == min(h[2] for h in rows)
-
-
-def test_repeatable_and_partition_independent(spark, fitted):
-    df, model = fitted
-    again = QuantileBooster(feature_cols=("x1", "x2"), key_cols=("stock_code", "week"), params=PARAMS).fit(
-        df.repartition(3)
-    )
-    test = df.where("split = 'test'")
-    a = model.transform(test).orderBy("stock_code").toPandas()
-    b = again.transform(test.repartition(5)).orderBy("stock_code").toPandas()
-    for k in range(len(QUANTILE_LEVELS)):
-        assert np.allclose(a[f"pred_{k}"], b[f"pred_{k}"])
+        assert best[0][1] == min(rows, key=lambda h: (h[2], h[1]))[1]
+
+
+def test_same_model_for_any_partitioning(spark, sf001):
+    """On the weekly sales, with one task, several, and so many that executors merge their counts."""
+    rows = stages.model_rows(spark.read.parquet(f"{sf001}/weekly_sales.parquet")).persist()
+    params = BoostParams(max_rounds=4)
+    models = [
+        QuantileBooster(
+            feature_cols=features.MODEL_COLUMNS,
+            params=params,
+            rows_per_partition=-(-2544 // parts),
+            min_rows_per_partition=10**9,
+            merge_partitions=8,
+        ).fit(rows.repartition(parts))
+        for parts in (1, 4, 40)
+    ]
+    first = stages.predictions_long(models[0], rows).orderBy("stock_code", "week_start_date", "level").toPandas()
+    assert first["prediction"].notna().all() and len(models[0].trees[0]) > 0
+    for other in models[1:]:
+        assert other.history == models[0].history
+        again = stages.predictions_long(other, rows.repartition(7))
+        assert again.orderBy("stock_code", "week_start_date", "level").toPandas().equals(first)
+    rows.unpersist()
+
+
+def test_neighbouring_codes_with_different_demand_are_told_apart(spark):
+    """Two codes next to each other in the alphabet, equal in every feature but their training demand."""
+    rows = [
+        (code, week, demand, split, 1.0)
+        for code, demand in (("A1", 2), ("A2", 90))
+        for week in range(150)
+        for split in ["train" if week < 100 else "valid" if week < 120 else "test"]
+    ]
+    table = spark.createDataFrame(rows, "stock_code string, week int, demand long, split string, lag_1 double")
+    table = features.with_train_demand(table)
+    booster = QuantileBooster(feature_cols=("lag_1", "train_demand"), key_cols=("stock_code", "week"), params=PARAMS)
+    test = booster.fit(table).transform(table.where("split = 'test'"))
+    median = {r.stock_code: r.p for r in test.groupBy("stock_code").agg(F.avg("pred_1").alias("p")).collect()}
+    assert median["A1"] < 10 and median["A2"] > 80
+
+
+def test_product_without_training_weeks_has_no_training_demand(spark):
+    rows = [("old", 10, "train"), ("old", 20, "train"), ("old", 99, "test"), ("new", 5, "test")]
+    table = spark.createDataFrame(rows, "stock_code string, demand long, split string")
+    got = {(r.stock_code, r.split): r.train_demand for r in features.with_train_demand(table, prior_weeks=2).collect()}
+    assert got == {("old", "train"): 15.0, ("old", "test"): 15.0, ("new", "test"): None}
+
+
+def test_residual_cells_keep_order_and_value():
+    r = np.sort(np.concatenate([-np.logspace(-2, 9, 500), [0.0], np.logspace(-2, 9, 500)]))
+    cells = residual_cell(r)
+    assert (np.diff(cells) >= 0).all()
+    assert np.allclose(cell_value(cells), r, rtol=0.008, atol=0)
+
+
+def test_bins_give_one_frequent_value_one_bin_and_split_the_tail(spark):
+    values = [0.0] * 900 + [float(2**i) for i in range(1, 21)] + [None]
+    table = spark.createDataFrame([(v,) for v in values], "x double")
+    (edges,) = bin_edges(table, ("x",), 8)
+    assert edges[0] == 0.0 and len(edges) == 7 and (np.diff(edges) > 0).all()
 
 
 def test_tree_table_lists_every_tree(spark, fitted):
@@ -76,25 +124,3 @@ def test_tree_table_lists_every_tree(spark, fitted):
     n_trees = table.select("level", "tree").distinct().count()
     assert n_trees == sum(model.best_rounds())
     assert table.where(F.col("value").isNotNull()).count() == n_trees * (1 << model.depth)
-
-
-def test_many_partitions_merge_in_spark(spark):
-    """Forces the path used for large tables: histograms and leaf sketches merged by Spark aggregates."""
-    df = synthetic(spark, n=2000, seed=11).persist()
-    booster = QuantileBooster(
-        feature_cols=("x1", "x2"),
-        key_cols=("stock_code", "week"),
-        params=PARAMS,
-        rows_per_partition=200,
-        direct_reduce_partitions=2,
-        min_rows_per_partition=100,
-    )
-    model = booster.fit(df)
-    test = model.transform(df.where("split = 'test'")).toPandas()
-    train = df.where("split = 'train'").toPandas()
-    for k, q in enumerate(QUANTILE_LEVELS):
-        assert pinball(test.demand, test[f"pred_{k}"], q) < pinball(test.demand, np.quantile(train.demand, q), q)
-    for q in QUANTILE_LEVELS:
-        rows = [h for h in model.history if h[0] == q]
-        best = [h for h in rows if h[3]]
-        assert len(best) == 1 and (len(rows) == PARAMS.max_rounds or len(rows) == best[0][1] + PARAMS.patience)
