@@ -3,26 +3,31 @@
 ``tables_dir`` holds the Parquet tables retail_lines, weekly_sales,
 quantile_forecasts, price_list and cost_scenarios. Jobs that publish stage
 tables write them under the session's shared work folder
-(``spark.checkpoint.dir``), in a fresh run folder per call.
+(``spark.checkpoint.dir``), in one folder per job: a later call replaces a table
+or, where a job says so, goes on from the tables that are there.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import cleaning, decisions, demand, evaluation, features, profile, reports
 from shelfcast.plans import stages
-from shelfcast.sources.tables import StageStore, read_table, read_transactions, table_path, work_root
+from shelfcast.sources.tables import (
+    StageStore,
+    input_state,
+    read_table,
+    read_transactions,
+    table_key,
+    table_path,
+    work_root,
+)
 from shelfcast.streaming import weekly as streaming
 
 
 def _store(spark: SparkSession, job: str) -> StageStore:
-    run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    return StageStore(spark, f"{work_root(spark)}/shelfcast/{job}/{run}")
+    return StageStore(spark, f"{work_root(spark)}/shelfcast/{job}")
 
 
 def _raw(spark, d):
@@ -76,7 +81,7 @@ def forecast_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def optimize_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "optimize_orders")
     prices = stages.load_or_build_prices(
-        spark, table_path(tables_dir, "price_list"), table_path(tables_dir, "retail_lines"), store
+        spark, table_path(tables_dir, "price_list"), table_path(tables_dir, "retail_lines"), _store(spark, "prices")
     )
     return stages.optimize_orders(_forecasts(spark, tables_dir), prices, store).regret
 
@@ -96,9 +101,13 @@ def trailing_quantile_backtest(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def streaming_weekly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streams the raw lines table through the incremental demand job and returns the table."""
-    root = f"{work_root(spark)}/shelfcast/streaming_weekly_demand/{uuid.uuid4().hex}"
-    source = streaming.stream_table(spark, table_path(tables_dir, "retail_lines"))
+    """Streams the raw lines table through the incremental demand job and returns the table.
+
+    A call after a stop goes on from the progress stored for the same files.
+    """
+    lines = table_path(tables_dir, "retail_lines")
+    root = f"{work_root(spark)}/shelfcast/streaming_weekly_demand/{table_key(input_state(spark, lines))}"
+    source = streaming.stream_table(spark, lines)
     query = streaming.start_weekly_demand_stream(spark, source, f"{root}/tables", f"{root}/checkpoint")
     query.awaitTermination()
     return streaming.demand_table(spark, f"{root}/tables").read()
@@ -109,7 +118,7 @@ def load_or_build_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         table_path(tables_dir, "price_list"),
         table_path(tables_dir, "retail_lines"),
-        _store(spark, "load_or_build_prices"),
+        _store(spark, "prices"),
     )
 
 
@@ -121,9 +130,7 @@ def read_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _store(spark, "demand_sample")
-    store.write(demand.demand_sample(_weekly(spark, tables_dir)), "sample")
-    return store.read("sample")
+    return _store(spark, "demand_sample").publish(demand.demand_sample(_weekly(spark, tables_dir)), "sample")
 
 
 def drop_missing_keys(spark, tables_dir):
@@ -272,11 +279,10 @@ def early_stopping(spark, tables_dir):
 
 
 def predict_quantiles(spark, tables_dir):
-    store = _store(spark, "predict_quantiles")
     model, rows = stages.fit_quantile_model(_weekly(spark, tables_dir))
-    store.write(stages.predictions_long(model, rows), "predictions")
+    predictions = _store(spark, "predict_quantiles").publish(stages.predictions_long(model, rows), "predictions")
     rows.unpersist()
-    return store.read("predictions")
+    return predictions
 
 
 # ---------------------------------------------------------------- evaluation

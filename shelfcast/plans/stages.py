@@ -25,7 +25,7 @@ from shelfcast.params import (
     FeatureSpec,
     level_label,
 )
-from shelfcast.sources.tables import StageStore, read_table, read_transactions
+from shelfcast.sources.tables import StageStore, input_state, read_table, read_transactions, table_key
 
 
 # ------------------------------------------------------------------ prepare
@@ -41,29 +41,34 @@ class PreparedDemand:
 
 
 def prepare_demand(
-    spark: SparkSession, raw_path: str, store: StageStore, rules: CleaningRules = DEFAULT_CLEANING
+    spark: SparkSession,
+    raw_path: str,
+    store: StageStore,
+    rules: CleaningRules = DEFAULT_CLEANING,
+    reuse: bool = False,
 ) -> PreparedDemand:
     """Raw invoice lines -> weekly demand of long-lived products, unit prices, sample and summary.
 
     The raw lines are scanned once, into a per-(code, week, reason) summary that
     is published first; the funnel, demand, prices, sample and summary all come
-    from that small table.
+    from that small table. With ``reuse``, tables that ``store`` holds for the same
+    files and rules are kept, and only the missing ones are made.
     """
     lines = read_transactions(spark, raw_path)
-    summary = store.read_path(store.write(demand.line_summary(lines, rules), "line_summary"))
-    funnel = store.write(demand.funnel_from_summary(summary), "funnel")
+    key = table_key(input_state(spark, raw_path), rules)
+
+    def publish(df: DataFrame, name: str) -> DataFrame:
+        return store.publish(df, name, key, reuse)
+
+    summary = publish(demand.line_summary(lines, rules), "line_summary")
     weekly = demand.weekly_from_summary(summary)
-    demand_path = store.write(demand.filter_min_history(weekly, rules.min_weeks, deduplicate=False), "demand")
-    prices = store.write(demand.unit_prices_from_weekly(weekly, rules.min_weeks), "prices")
-    demand_table = store.read_path(demand_path)
-    sample = store.write(demand.demand_sample(demand_table, rules.sample_rows), "sample")
-    report = store.write(demand.demand_summary(weekly.select(*demand.DEMAND_COLUMNS), rules.min_weeks), "summary")
+    kept = publish(demand.filter_min_history(weekly, rules.min_weeks, deduplicate=False), "demand")
     return PreparedDemand(
-        demand=demand_table,
-        prices=store.read_path(prices),
-        sample=store.read_path(sample),
-        funnel=store.read_path(funnel),
-        summary=store.read_path(report),
+        demand=kept,
+        prices=publish(demand.unit_prices_from_weekly(weekly, rules.min_weeks), "prices"),
+        sample=publish(demand.demand_sample(kept, rules.sample_rows), "sample"),
+        funnel=publish(demand.funnel_from_summary(summary), "funnel"),
+        summary=publish(demand.demand_summary(weekly.select(*demand.DEMAND_COLUMNS), rules.min_weeks), "summary"),
     )
 
 
@@ -72,9 +77,9 @@ def split_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Publish the rejected lines (with the first failed rule) apart from the clean lines."""
     raw = read_table(spark, raw_path)
-    store.write(cleaning.quarantine_transactions(raw, rules), "quarantine")
-    store.write(cleaning.clean_transactions(read_transactions(spark, raw_path), rules), "clean_lines")
-    return store.read("quarantine"), store.read("clean_lines")
+    rejected = store.publish(cleaning.quarantine_transactions(raw, rules), "quarantine")
+    clean = cleaning.clean_transactions(read_transactions(spark, raw_path), rules)
+    return rejected, store.publish(clean, "clean_lines")
 
 
 # ------------------------------------------------------------------ forecast
@@ -142,11 +147,12 @@ def forecast_quantiles(
     spec: FeatureSpec = DEFAULT_FEATURES,
     params: BoostParams = BoostParams(),
     levels: tuple[float, ...] = QUANTILE_LEVELS,
+    key: str = "",
 ) -> ForecastResult:
-    """Fit, predict the test weeks, rearrange, evaluate, and publish forecasts and report."""
+    """Fit, predict the test weeks, rearrange, evaluate, and publish forecasts and report (under ``key``)."""
     model, rows = fit_quantile_model(weekly, spec, params, levels)
-    forecasts = store.read_path(store.write(forecast_table(model, rows), "forecasts"))
-    report = store.read_path(store.write(evaluation.forecast_evaluation(forecasts, levels), "forecast_report"))
+    forecasts = store.publish(forecast_table(model, rows), "forecasts", key)
+    report = store.publish(evaluation.forecast_evaluation(forecasts, levels), "forecast_report", key)
     rows.unpersist()
     return ForecastResult(forecasts, report, model, rows)
 
@@ -157,16 +163,17 @@ def forecast_quantiles(
 def load_or_build_prices(
     spark: SparkSession, prices_path: str | None, raw_path: str, store: StageStore
 ) -> DataFrame:
-    """Stored prices when they exist; otherwise mean raw line prices, which are then stored."""
+    """The price table when it exists; otherwise mean raw line prices.
+
+    These are stored, and later calls with the same raw files read them from ``store``.
+    """
     if prices_path is not None:
         try:
             return read_table(spark, prices_path).select("stock_code", "unit_price")
         except FileNotFoundError:
             pass
-    if store.exists("prices"):
-        return store.read("prices")
-    store.write(demand.unit_prices_from_raw(read_transactions(spark, raw_path)), "prices")
-    return store.read("prices")
+    derived = demand.unit_prices_from_raw(read_transactions(spark, raw_path))
+    return store.publish(derived, "raw_prices", table_key(input_state(spark, raw_path)), reuse=True)
 
 
 @dataclass
@@ -180,20 +187,27 @@ class OptimizeResult:
 
 
 def optimize_orders(
-    forecasts: DataFrame, prices: DataFrame, store: StageStore, costs: CostModel = DEFAULT_COSTS
+    forecasts: DataFrame,
+    prices: DataFrame,
+    store: StageStore,
+    costs: CostModel = DEFAULT_COSTS,
+    key: str = "",
+    reuse: bool = False,
 ) -> OptimizeResult:
-    """Score the forecasts, publish the per-product regret table (by savings) and the reports."""
+    """Score the forecasts, publish the per-product regret table (by savings) and the reports.
+
+    With ``reuse``, tables already stored under ``key`` are kept.
+    """
     scored = decisions.score_orders(forecasts, prices, costs)
-    regret = store.read_path(store.write(reports.sorted_regret(reports.regret_by_product(scored)), "regret"))
     outputs = {
+        "regret": reports.sorted_regret(reports.regret_by_product(scored)),
         "regret_totals": reports.regret_totals(scored),
         "strategy_rmse": reports.strategy_rmse(scored),
         "tier_summary": reports.tier_summary(prices, costs),
         "quantile_mix": reports.quantile_mix(decisions.product_economics(prices, costs)),
         "win_loss": reports.win_loss_counts(scored),
     }
-    paths = {name: store.write(df, name) for name, df in outputs.items()}
-    return OptimizeResult(regret, *[store.read_path(paths[n]) for n in outputs])
+    return OptimizeResult(*[store.publish(df, name, key, reuse) for name, df in outputs.items()])
 
 
 # ------------------------------------------------------------------ chains
@@ -228,22 +242,20 @@ def raw_to_orders(
 ) -> DataFrame:
     """Raw lines -> demand -> model forecasts -> newsvendor orders -> savings per price tier.
 
-    Stages already published in ``store`` are reused, so a rerun with the same
-    store after a stop redoes only the unfinished stages.
+    A rerun with the same store after a stop makes only the tables that are still
+    missing. Each table is stored under a key of the raw files and of every setting
+    it depends on, so changed inputs or costs never meet old tables.
     """
-    if not (store.exists("demand") and store.exists("prices")):
-        prepared = prepare_demand(spark, raw_path, store, rules)
-        weekly, prices = prepared.demand, prepared.prices
-    else:
-        weekly, prices = store.read("demand"), store.read("prices")
-    if not store.exists("forecasts"):
-        forecasts = forecast_quantiles(weekly, store, spec, params, costs.levels).forecasts
+    prepared = prepare_demand(spark, raw_path, store, rules, reuse=True)
+    trained = table_key(input_state(spark, raw_path), rules, spec, params, costs.levels)
+    found = store.latest("forecasts", trained)
+    if found:
+        forecasts = store.read_path(found)
+        store.publish(evaluation.forecast_evaluation(forecasts, costs.levels), "forecast_report", trained, reuse=True)
     else:
-        forecasts = store.read("forecasts")
-    if not store.exists("regret"):
-        optimize_orders(forecasts, prices, store, costs)
-    scored = decisions.score_orders(forecasts, prices, costs)
-    return tier_savings(scored, prices, costs)
+        forecasts = forecast_quantiles(prepared.demand, store, spec, params, costs.levels, trained).forecasts
+    optimize_orders(forecasts, prepared.prices, store, costs, table_key(trained, costs), reuse=True)
+    return tier_savings(decisions.score_orders(forecasts, prepared.prices, costs), prepared.prices, costs)
 
 
 def trailing_quantile_backtest(
@@ -260,10 +272,11 @@ def trailing_quantile_backtest(
     prices, cut values and forecasts all derive from that small table.
     """
     lines = read_transactions(spark, raw_path)
-    summary = store.read_path(store.write(demand.line_summary(lines, rules), "line_summary"))
+    summary = store.publish(demand.line_summary(lines, rules), "line_summary")
     weekly = demand.weekly_from_summary(summary)
     kept = demand.filter_min_history(weekly, rules.min_weeks, deduplicate=False)
-    prices = demand.unit_prices_from_weekly(weekly, rules.min_weeks)
+    # Stored, so that every use compares the same sums with the tier cuts.
+    prices = store.publish(demand.unit_prices_from_weekly(weekly, rules.min_weeks), "prices")
     forecasts = features.trailing_quantile_forecast(kept, spec, costs.levels)
     scored = decisions.score_orders(forecasts, prices, costs)
     return tier_savings(scored, prices, costs)

@@ -9,9 +9,12 @@ deleting the earlier one and a reader never sees a half-written version.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import tempfile
 import time
 import uuid
+from dataclasses import asdict, is_dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -95,6 +98,24 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """The state of a table's files: it changes with their names, sizes or times. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = files.select("path", "length", "modificationTime").agg(
+        F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    )
+    return ":".join(map(str, state.first()))
+
+
+def table_key(*made_from) -> str:
+    """Short key of what a table was made from: input states, settings and other keys."""
+
+    def plain(value):
+        return asdict(value) if is_dataclass(value) else sorted(value)
+
+    return hashlib.sha256(json.dumps(made_from, default=plain, sort_keys=True).encode()).hexdigest()[:16]
+
+
 def append_commit(spark: SparkSession, log_path: str, **fields: str) -> None:
     """Append one row to a commit log (a Parquet folder only ever appended to)."""
     row = spark.range(1).select(*[F.lit(v).alias(k) for k, v in fields.items()])
@@ -115,32 +136,40 @@ class StageStore:
     write has succeeded, appends the version to ``<root>/<name>/commits``.
     ``read`` returns the newest committed version, so a new write replaces the
     table for readers, a failed write is never seen, and nothing is deleted.
+    A version can carry the key of what it was made from (:func:`table_key`), by
+    which a rerun finds the tables that it need not make again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def write(self, df: DataFrame, name: str, fmt: str = "parquet", **options: str) -> str:
+    def write(self, df: DataFrame, name: str, fmt: str = "parquet", key: str = "", **options: str) -> str:
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={stamp}"
         writer = df.write.mode("errorifexists").format(fmt)
         for key, value in options.items():
             writer = writer.option(key, value)
         writer.save(path)
-        append_commit(self.spark, f"{self.root}/{name}/commits", version=stamp, path=path)
+        append_commit(self.spark, f"{self.root}/{name}/commits", version=stamp, path=path, key=key)
         return path
 
+    def publish(self, df: DataFrame, name: str, key: str = "", reuse: bool = False) -> DataFrame:
+        """Write ``df`` and read it back; with ``reuse``, a version stored under ``key`` is read instead."""
+        return self.read_path((reuse and self.latest(name, key)) or self.write(df, name, key=key))
+
     def read_path(self, path: str, fmt: str = "parquet") -> DataFrame:
         """Read a version returned by :meth:`write`."""
         return self.spark.read.format(fmt).load(path)
 
-    def latest(self, name: str) -> str | None:
+    def latest(self, name: str, key: str | None = None) -> str | None:
+        """Path of the newest version, or of the newest one stored under ``key``."""
         commits = read_commits(self.spark, f"{self.root}/{name}/commits")
         if commits is None:
             return None
-        row = commits.agg(F.max_by("path", "version").alias("p")).first()
-        return None if row is None else row.p
+        if key is not None:
+            commits = commits.where(F.col("key") == key)
+        return commits.agg(F.max_by("path", "version")).first()[0]
 
     def read(self, name: str, fmt: str = "parquet", **options: str) -> DataFrame:
         path = self.latest(name)

@@ -2,12 +2,14 @@
 
 import os
 import uuid
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.params import DEFAULT_CLEANING, DEFAULT_COSTS
 from shelfcast.plans import stages
-from shelfcast.sources.tables import StageStore, table_path, work_root
+from shelfcast.sources.tables import StageStore, table_key, table_path, work_root
 
 
 def fresh_store(spark):
@@ -64,6 +66,57 @@ def test_rerun_after_stop_redoes_only_unfinished_stages(spark, tiny):
     assert os.path.basename(forecasts).startswith("v=")
 
 
+def test_stop_after_any_write_is_completed_by_a_rerun(spark, tiny, monkeypatch):
+    """Preparing stops after each number of writes in turn; a rerun adds only what is missing."""
+    raw = table_path(tiny, "retail_lines")
+    names = ("line_summary", "demand", "prices", "sample", "funnel", "summary")
+    write = StageStore.write
+    for done in (1, 3, 5):
+        store, written = fresh_store(spark), []
+
+        def stopping(self, df, name, *args, **kwargs):
+            if len(written) == done:
+                raise KeyboardInterrupt
+            written.append(name)
+            return write(self, df, name, *args, **kwargs)
+
+        monkeypatch.setattr(StageStore, "write", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            stages.prepare_demand(spark, raw, store, reuse=True)
+        monkeypatch.setattr(StageStore, "write", write)
+        before = {name: store.latest(name) for name in written}
+        stages.prepare_demand(spark, raw, store, reuse=True)
+        assert all(store.exists(name) for name in names)
+        assert before == {name: store.latest(name) for name in written}
+
+
+def test_changed_rules_costs_or_files_do_not_reuse_tables(spark, tiny):
+    store, raw = fresh_store(spark), table_path(tiny, "retail_lines")
+    first = stages.prepare_demand(spark, raw, store, reuse=True).prices.count()
+    stricter = stages.prepare_demand(spark, raw, store, replace(DEFAULT_CLEANING, min_weeks=60), reuse=True)
+    assert stricter.prices.count() < first
+    assert stages.prepare_demand(spark, raw, store, reuse=True).prices.count() == first
+    assert table_key(DEFAULT_COSTS) != table_key(replace(DEFAULT_COSTS, holding=0.3))
+
+
+def test_derived_prices_are_stored_once_and_follow_the_raw_file(spark, tmp_path):
+    """Made-up raw lines: mean price of uncancelled positive lines, derived anew only for new files."""
+    store, raw = fresh_store(spark), tmp_path / "raw.csv"
+    header = "Invoice,StockCode,Quantity,InvoiceDate,Price\n"
+    lines = "1,A,1,2021-01-04 10:00:00,2.0\n2,A,5,2021-01-05 10:00:00,4.0\nC3,A,1,2021-01-05 10:00:00,90.0\n"
+    raw.write_text(header + lines)
+
+    def prices():
+        found = stages.load_or_build_prices(spark, str(tmp_path / "none.parquet"), str(raw), store)
+        return {r.stock_code: r.unit_price for r in found.collect()}
+
+    assert prices() == {"A": 3.0}
+    stored = store.latest("raw_prices")
+    assert prices() == {"A": 3.0} and store.latest("raw_prices") == stored
+    raw.write_text(header + lines + "4,B,1,2021-01-06 10:00:00,7.5\n")
+    assert prices() == {"A": 3.0, "B": 7.5}
+
+
 def test_raw_csv_is_read_by_column_name(spark, tmp_path):
     from shelfcast.sources.tables import read_transactions
 
