@@ -2,8 +2,8 @@
 
 Each document gets a vector of transformed statistics. For every language and
 source the minimum-covariance-determinant estimate finds the centre and scatter
-of the most concentrated three quarters of its documents, so junk cannot shape
-the estimate. Documents far from the centre by Mahalanobis distance are rejected.
+of the most concentrated half of its documents, so junk cannot shape the estimate
+while it is the smaller part. Documents far from the centre by Mahalanobis distance are rejected.
 
 Everything is DataFrame functions. Statistics are kept as whole numbers, so
 sums, and with them all verdicts, do not depend on how rows are partitioned.
@@ -22,9 +22,9 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 #: Share of a group's documents that the scatter estimate rests on.
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
 #: Makes the scatter of the core comparable to that of normal data: CORE_SHARE / P(chi2(7) <= chi2(5) quantile at CORE_SHARE).
-CORE_FACTOR = 1.41
+CORE_FACTOR = 1.91
 #: Squared Mahalanobis distance beyond which a document is rejected: chi2(5) exceeds it once in 100,000.
 MAX_DISTANCE = 30.86
 #: Groups with fewer documents are judged with the rest of their language, or with the whole corpus.
@@ -163,7 +163,8 @@ def _concentrated(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
     """One concentration step: centre and scatter of the closest ``CORE_SHARE`` of each group.
 
     Distances fall into narrow bins that carry all sums, so the step is one
-    aggregate with partial sums in every task, and no group is gathered.
+    aggregate with partial sums in every task, and no group is gathered. The bin
+    at the boundary counts by the fraction of it that the core still needs.
     """
     p = range(len(DIMS))
     pairs = [(i, j) for i in p for j in range(i + 1)]
@@ -179,11 +180,25 @@ def _concentrated(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
     )
     group = Window.partitionBy("group")
     before = F.coalesce(F.sum("n").over(group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sums = [f"t{i}" for i in p] + [f"q{i}{j}" for i, j in pairs]
+    needed = CORE_SHARE * F.col("all") - F.col("before")
+    whole = F.col("n") <= F.col("needed")
     core = (
         binned.withColumns({"before": before, "all": F.sum("n").over(group)})
-        .where(F.col("before") < CORE_SHARE * F.col("all"))
+        .withColumn("needed", needed)
+        .where("needed > 0")
         .groupBy("group")
-        .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in [f"t{i}" for i in p] + [f"q{i}{j}" for i, j in pairs]])
+        # Whole bins add up as whole numbers, in any order; at most one bin is cut.
+        .agg(
+            (F.first("all") * CORE_SHARE).alias("n"),
+            *[
+                (
+                    F.coalesce(F.sum(F.when(whole, F.col(c))), F.lit(0))
+                    + F.coalesce(F.max(F.when(~whole, F.col(c) * F.col("needed") / F.col("n"))), F.lit(0.0))
+                ).alias(c)
+                for c in sums
+            ],
+        )
     )
     mean = {d: F.col(f"t{i}") / F.col("n") for i, d in enumerate(DIMS)}
     scatter = {
@@ -206,12 +221,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     stats = join_small(stats, saved(_groups(stats), "quality-groups"), ["lang_key", "source_key"])
     fit = stats.where(~F.col("base_failed")).select("group", *DIMS)
 
-    # The start: medians and quartile ranges. The values are small whole numbers, so the buffers stay small.
-    quartiles = fit.groupBy("group").agg(*[F.percentile(d, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(d) for d in DIMS])
+    # The start: medians, and median distances from them. The values are small whole numbers, so the buffers stay small.
+    medians = saved(fit.groupBy("group").agg(*[F.percentile(d, F.lit(0.5)).alias(f"m{i}") for i, d in enumerate(DIMS)]), "medians")
+    spreads = (
+        join_small(fit, medians, ["group"])
+        .groupBy("group")
+        .agg(
+            *[F.first(f"m{i}").alias(f"m{i}") for i in range(len(DIMS))],
+            *[F.percentile(F.abs(F.col(d) - F.col(f"m{i}")), F.lit(0.5)).alias(d) for i, d in enumerate(DIMS)],
+        )
+    )
     estimate = _estimate(
-        {d: F.col(d)[1] for d in DIMS},
-        {(i, i): ((F.col(d)[2] - F.col(d)[0]) / 1.349) ** 2 for i, d in enumerate(DIMS)},
-        quartiles,
+        {d: F.col(f"m{i}") for i, d in enumerate(DIMS)},
+        {(i, i): (1.4826 * F.col(d)) ** 2 for i, d in enumerate(DIMS)},
+        spreads,
     )
     for _ in range(CONCENTRATION_STEPS):
         estimate = _concentrated(fit, estimate)
