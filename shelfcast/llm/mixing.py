@@ -93,11 +93,10 @@ def hash_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         histogram = inside.groupBy("source_key", F.shiftright("place", rest).alias("bucket")).agg(F.sum("size").alias("size"))
         filled = (
             histogram.withColumn("upto", F.sum("size").over(by_bucket))
-            .join(edge.select("source_key", "repeats", "budget"), "source_key")
+            .join(edge.select("source_key", "repeats", "budget"), "source_key", "right")
             .groupBy("source_key", "repeats", "budget")
             .agg(
-                F.min(F.when(F.col("upto") > F.col("budget"), F.struct("bucket", "upto", "size"))).alias("at"),
-                F.max("bucket").alias("last"),
+                F.min(F.when(F.col("upto") > F.col("budget"), F.struct("bucket", "upto", "size"))).alias("at")
             )
         )
         below = F.coalesce(F.col("at.upto") - F.col("at.size"), F.lit(0))
@@ -106,8 +105,8 @@ def hash_thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
                 "source_key",
                 "repeats",
                 (F.col("budget") - below).alias("budget"),
-                # Without a boundary the budget holds the whole bucket: its end is the threshold.
-                F.coalesce("at.bucket", F.col("last") + 1).alias("threshold"),
+                # A budget is less than its source's size, so only sources without words have no boundary. Nothing of them is taken.
+                F.coalesce("at.bucket", F.lit(0)).alias("threshold"),
                 F.coalesce("at.size", F.lit(0)).alias("size"),
             ),
             "mix-edge",
@@ -143,7 +142,7 @@ def _copies(prefix: str = "") -> Column:
 def mix_report(docs: DataFrame) -> DataFrame:
     """What the mix takes of every document: its size in words, its source's size and target, words taken.
 
-    Null texts have size 0, null sources form one source, and equal rows share
+    Null texts have size 0, sources without words have target 0, null sources form one source, and equal rows share
     one fate. An empty table gives an empty result. Reruns give the same mix.
     """
     sized, targets, thresholds = _plan(docs)
