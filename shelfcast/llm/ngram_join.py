@@ -220,10 +220,11 @@ def _verified(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """doc_id, node, class_id and n_links of every document.
+    """doc_id, node, class, class_id and n_links of every document.
 
     Documents whose shingle sets have a Jaccard similarity of 0.8 or more are
-    linked; a class is what links connect. ``class_id`` is the smallest doc_id of
+    linked; a class is what links connect, and ``class`` its smallest node, which
+    holds for missing and shared doc_ids too. ``class_id`` is the smallest doc_id of
     the class, ``n_links`` the number of other documents that the document is
     linked with, equal copies included. Texts without words (null ones too) are
     equal copies if their texts are.
@@ -288,6 +289,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     per_node = saved(
         known.select(
             "node",
+            F.coalesce("class", "node").alias("class"),
             F.coalesce("class_id", "doc_id").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         ),
@@ -297,9 +299,36 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """Of every class of near duplicates the document with the smallest doc_id, with its own columns."""
-    dropped = saved(
-        near_duplicates(docs).where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("__id")),
+    """Of every class of near duplicates the document with the smallest doc_id, with its own columns.
+
+    Documents are told apart by text and doc_id together, so doc_ids may be null
+    (these come last) or shared by different texts. Of rows with the same text and
+    doc_id one stays.
+    """
+    found = saved(near_duplicates(docs).select("doc_id", "node", "class"), "near-classes")
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "node")
+    first = saved(
+        found.groupBy("class").agg(F.count("*").alias("n"), F.min(order).alias("first")).where("n > 1").drop("n"),
+        "near-first",
+    )
+    copies = saved(
+        join_small(found, first, ["class"])
+        .groupBy(F.col("node").alias("__node"), F.col("doc_id").alias("__id"), order.eqNullSafe(F.col("first")).alias("__chosen"))
+        .agg(F.count("*").alias("n"))
+        .where("n > 1 or not __chosen")
+        .drop("n"),
         "near-copies",
     )
-    return join_small(docs.withColumn("__id", F.col("doc_id")), dropped, ["__id"], "left_anti").select(*docs.columns)
+    same = [_node(F.col("text")) == F.col("__node"), F.col("doc_id").eqNullSafe(F.col("__id"))]
+    kept = join_small(docs, copies, same, "left_anti")
+    repeated = copies.where("__chosen")
+    if repeated.isEmpty():
+        return kept
+    row = F.struct(*docs.columns)
+    once = (
+        join_small(docs, repeated, same)
+        .groupBy("__node", "__id")
+        .agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row"))
+        .select("row.*")
+    )
+    return kept.unionByName(once)

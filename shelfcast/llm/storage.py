@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.sources.tables import work_root
@@ -26,7 +26,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 
 def join_small(
-    df: DataFrame, small: DataFrame, on: list[str], how: str = "inner", limit: int = BROADCAST_ROWS
+    df: DataFrame, small: DataFrame, on: list[str] | list[Column], how: str = "inner", limit: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Join with a saved table that is usually small.
 
