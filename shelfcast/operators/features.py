@@ -27,8 +27,8 @@ FEATURE_COLUMNS: tuple[str, ...] = (
     "month",
     "stock_code_cat",
 )
-# What the forecast models see: a product is known to them by its demand in the training weeks.
-MODEL_COLUMNS: tuple[str, ...] = (*FEATURE_COLUMNS[:-1], "train_demand")
+# The product is the last feature: an index without order, which models test for membership in sets.
+PRODUCT_COLUMN = FEATURE_COLUMNS[-1]
 
 
 def by_product() -> Window:
@@ -174,22 +174,6 @@ def feature_table(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, codes
     return feats.join(index, "stock_code", "left").select(*feats.columns, "stock_code_cat")
 
 
-def with_train_demand(rows: DataFrame, prior_weeks: int = 10) -> DataFrame:
-    """Adds ``train_demand``, the product's mean demand in its rows with ``split`` 'train'.
-
-    It tells products apart in an order that a tree can split. A short history
-    is drawn towards the mean of all products, as if ``prior_weeks`` more weeks
-    had sold that; a product without training weeks gets null.
-    """
-    trained = F.when(F.col("split") == "train", F.col("demand"))
-    overall = rows.agg(F.avg(trained)).scalar()
-    product = Window.partitionBy("stock_code")
-    n = F.count(trained).over(product)
-    return rows.withColumn(
-        "train_demand", F.when(n > 0, (F.sum(trained).over(product) + prior_weeks * overall) / (n + prior_weeks))
-    )
-
-
 def split_cutoffs(rows: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES):
     """(first test week, first valid week) from the distinct weeks of ``rows``.
 

@@ -95,7 +95,7 @@ class ForecastResult:
 
 def model_rows(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
     """Model features with the chronological split; fails below 21 distinct weeks."""
-    return features.with_train_demand(features.with_split(features.history_features(weekly, spec), spec))
+    return features.with_split(features.feature_table(weekly, spec), spec)
 
 
 def fit_quantile_model(
@@ -106,14 +106,18 @@ def fit_quantile_model(
 ) -> tuple[QuantileBoostModel, DataFrame]:
     """One global model per level, trained on the train weeks and stopped on the valid weeks."""
     rows = model_rows(weekly, spec).persist()
-    booster = QuantileBooster(levels=levels, feature_cols=features.MODEL_COLUMNS, params=params)
-    return booster.fit(rows), rows
+    return quantile_booster(levels, params).fit(rows), rows
+
+
+def quantile_booster(levels: tuple[float, ...] = QUANTILE_LEVELS, params: BoostParams = BoostParams()) -> QuantileBooster:
+    """A booster over the columns of the feature table."""
+    return QuantileBooster(levels, features.FEATURE_COLUMNS[:-1], features.PRODUCT_COLUMN, params=params)
 
 
 def test_predictions(model: QuantileBoostModel, rows: DataFrame) -> DataFrame:
     """Raw (unsorted) predictions for the test weeks, one column per level."""
     test = rows.where(F.col("split") == "test").select(
-        "stock_code", "week_start_date", "demand", *features.MODEL_COLUMNS
+        "stock_code", "week_start_date", "demand", *features.FEATURE_COLUMNS
     )
     return model.transform(test)
 

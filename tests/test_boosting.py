@@ -4,8 +4,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.boosting import BoostParams, QuantileBooster, bin_edges, cell_value, residual_cell
 from shelfcast.operators import features
+from shelfcast.operators.boosting import (
+    BoostParams,
+    QuantileBooster,
+    bin_edges,
+    cell_value,
+    code_splits,
+    residual_cell,
+)
 from shelfcast.params import QUANTILE_LEVELS
 from shelfcast.plans import stages
 
@@ -59,49 +66,72 @@ def test_history_follows_the_stopping_rule(spark, fitted):
 
 
 def test_same_model_for_any_partitioning(spark, sf001):
-    """On the weekly sales, with one task, several, and so many that executors merge their counts."""
+    """On the weekly sales: each level in one task, several tasks, and so many that executors merge their counts."""
     rows = stages.model_rows(spark.read.parquet(f"{sf001}/weekly_sales.parquet")).persist()
-    params = BoostParams(max_rounds=4)
-    models = [
-        QuantileBooster(
-            feature_cols=features.MODEL_COLUMNS,
-            params=params,
-            rows_per_partition=-(-2544 // parts),
-            min_rows_per_partition=10**9,
-            merge_partitions=8,
-        ).fit(rows.repartition(parts))
-        for parts in (1, 4, 40)
-    ]
+    models = []
+    for parts in (1, 4, 40):
+        booster = stages.quantile_booster(params=BoostParams(max_rounds=4))
+        booster.rows_per_partition, booster.merge_partitions = -(-2544 // parts), 8
+        models.append(booster.fit(rows.repartition(parts)))
     first = stages.predictions_long(models[0], rows).orderBy("stock_code", "week_start_date", "level").toPandas()
-    assert first["prediction"].notna().all() and len(models[0].trees[0]) > 0
+    assert first["prediction"].notna().all() and any(tree.code_sets for tree in models[0].trees[0])
     for other in models[1:]:
         assert other.history == models[0].history
+        assert other.tree_table(spark).collect() == models[0].tree_table(spark).collect()
         again = stages.predictions_long(other, rows.repartition(7))
         assert again.orderBy("stock_code", "week_start_date", "level").toPandas().equals(first)
     rows.unpersist()
 
 
-def test_neighbouring_codes_with_different_demand_are_told_apart(spark):
-    """Two codes next to each other in the alphabet, equal in every feature but their training demand."""
+def test_neighbouring_products_are_told_apart(spark):
+    """Products that alternate between low and high demand along their index and are equal in every other feature."""
     rows = [
-        (code, week, demand, split, 1.0)
-        for code, demand in (("A1", 2), ("A2", 90))
+        (f"A{code}", code, week, 90 if code % 2 else 2, split, 1.0)
+        for code in range(6)
         for week in range(150)
         for split in ["train" if week < 100 else "valid" if week < 120 else "test"]
     ]
-    table = spark.createDataFrame(rows, "stock_code string, week int, demand long, split string, lag_1 double")
-    table = features.with_train_demand(table)
-    booster = QuantileBooster(feature_cols=("lag_1", "train_demand"), key_cols=("stock_code", "week"), params=PARAMS)
-    test = booster.fit(table).transform(table.where("split = 'test'"))
-    median = {r.stock_code: r.p for r in test.groupBy("stock_code").agg(F.avg("pred_1").alias("p")).collect()}
-    assert median["A1"] < 10 and median["A2"] > 80
-
-
-def test_product_without_training_weeks_has_no_training_demand(spark):
-    rows = [("old", 10, "train"), ("old", 20, "train"), ("old", 99, "test"), ("new", 5, "test")]
-    table = spark.createDataFrame(rows, "stock_code string, demand long, split string")
-    got = {(r.stock_code, r.split): r.train_demand for r in features.with_train_demand(table, prior_weeks=2).collect()}
-    assert got == {("old", "train"): 15.0, ("old", "test"): 15.0, ("new", "test"): None}
+    table = spark.createDataFrame(rows, "stock_code string, code int, week int, demand long, split string, lag_1 double")
+    model = QuantileBooster(feature_cols=("lag_1",), code_col="code", key_cols=("stock_code", "week"), params=PARAMS).fit(table)
+    test = model.transform(table.where("split = 'test'"))
+    median = {r.code: r.p for r in test.groupBy("code").agg(F.avg("pred_1").alias("p")).collect()}
+    assert all(median[c] < 10 for c in (0, 2, 4)) and all(median[c] > 80 for c in (1, 3, 5))
+    gains = {(r.level, r.feature): r.gain for r in model.importance_table(spark).collect()}
+    assert len(gains) == 10 and gains[0.5, "code"] > 0 and all(gains[q, "lag_1"] == 0 for q in QUANTILE_LEVELS)
+
+
+def test_product_set_has_the_largest_gain_of_all_sets():
+    """Against every possible set of six products, with and without a minimum size."""
+    rng = np.random.default_rng(3)
+    n = rng.integers(5, 40, 6)
+    above = rng.binomial(n, rng.uniform(0, 1, 6))
+    codes = np.stack([np.zeros(6, dtype=int), np.arange(6), n, above])
+    for min_rows in (1, 30):
+        params = BoostParams(max_codes=5, code_smoothing=0.0, min_rows_per_leaf=min_rows)
+        g = above - 0.5 * n
+
+        def gain(chosen):
+            a = np.isin(np.arange(6), chosen)
+            if min(n[a].sum(), n[~a].sum()) < min_rows:
+                return 0.0
+            return g[a].sum() ** 2 / n[a].sum() + g[~a].sum() ** 2 / n[~a].sum() - g.sum() ** 2 / n.sum()
+
+        every = [[i for i in range(6) if bits >> i & 1] for bits in range(1, 63)]
+        best, sets = code_splits(codes, np.array([n.sum()]), np.array([g.sum()]), 0.5, params)
+        assert np.isclose(best[0], max(map(gain, every))) and np.isclose(gain(sets[0]), best[0])
+
+
+def test_later_weeks_do_not_change_training_features(spark, tiny):
+    weekly = spark.read.parquet(f"{tiny}/weekly_sales.parquet")
+    cut = "2024-06-03"
+    later = F.when(F.col("week_start_date") >= cut, F.col("demand") * 1000).otherwise(F.col("demand"))
+    columns = ["stock_code", "week_start_date", "demand", *features.FEATURE_COLUMNS]
+
+    def before(table):
+        rows = stages.model_rows(table).where(F.col("week_start_date") < cut)
+        return sorted(rows.select(*columns).collect())
+
+    assert before(weekly) == before(weekly.withColumn("demand", later.cast("bigint")))
 
 
 def test_residual_cells_keep_order_and_value():
