@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of tables: each takes (spark, tables_dir) and returns a DataFrame.
 
-``tables_dir`` holds the Parquet tables documents, labels, benchmark and pages.
+``tables_dir`` holds the Parquet tables documents, labels, benchmark, pages, conversations and embeddings.
 """
 
 from __future__ import annotations
@@ -10,7 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import decontamination, mixing, ngram_join, quality, repeated_text, secret_scan, sharding, token_counts, toxicity, url_rules
+from shelfcast.llm import (
+    decontamination,
+    mixing,
+    neighbours,
+    ngram_join,
+    quality,
+    repeated_text,
+    secret_scan,
+    sharding,
+    token_counts,
+    toxicity,
+    url_rules,
+)
 from shelfcast.sources.tables import table_path
 
 
@@ -75,3 +87,8 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without its repeated passages, as counts and a digest."""
     return repeated_text.without_repeats(_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors for every twentieth one."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
