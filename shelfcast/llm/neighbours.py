@@ -171,15 +171,15 @@ def measured_probes(vectors: DataFrame, queries: DataFrame, forest: Forest, k: i
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, trees: int = 2, leaf_rows: int = 1500,
-    max_depth: int = 6, seed: int = 42,
+    vectors: DataFrame, is_query: Column, k: int = 20, recall: float = 0.95, trees: int = 2, depth: int = 5, seed: int = 42
 ) -> DataFrame:
     """The ``k`` nearest rows by inner product for every query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored. The queries are its rows with
     ``is_query``, and a row is not its own neighbour. Vectors that are null or zero, or hold null or non-finite
     components, take no part, nor do rows without an id or of another length than most. A row repeated in
-    full counts once. Queries with fewer candidates get all; an empty table gives no rows.
+    full counts once. Each tree has 2^``depth`` leaves at every size of the table, so a query enters about as many
+    leaves, and yields as many rows, however many vectors there are. Queries with fewer candidates get all; an empty table gives no rows.
     """
     spark = vectors.sparkSession
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("is_query"))
@@ -189,7 +189,6 @@ def nearest_neighbours(
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors = vectors.where(F.size("embedding") == size["size"])
     sample = smallest_hashes(vectors.select("vec_id", "embedding"), ["vec_id"], SAMPLE).orderBy("vec_id").toPandas()
-    depth = int(np.clip(np.ceil(np.log2(max(size["count"] / leaf_rows, 1))), 1, max_depth))
     forest = fit_forest(np.array(sample["embedding"].tolist(), dtype="float64"), trees, depth, seed)
     queries = vectors.where("is_query").select("vec_id", "embedding")
     probes = measured_probes(vectors.select("vec_id", "embedding"), queries, forest, k, recall)
