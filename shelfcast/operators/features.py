@@ -35,16 +35,17 @@ def by_product() -> Window:
     return Window.partitionBy("stock_code").orderBy("week_start_date")
 
 
-def zero_fill_panel(weekly: DataFrame, zero_fill: bool = True) -> DataFrame:
-    """One row per code and Monday from the code's first week to the global last week.
+def zero_fill_panel(weekly: DataFrame, zero_fill: bool = True, last_week: Column | None = None) -> DataFrame:
+    """One row per code and Monday from the code's first week to ``last_week`` (by default the latest of all).
 
-    Weeks without a row get demand 0. Full-row copies in the input count once.
+    Weeks without a row get demand 0, as do weeks after the latest one. Full-row copies in the input count once.
     With ``zero_fill`` off, the panel is the observed rows only.
     """
     rows = weekly.select("stock_code", "week_start_date", "demand")
     if not zero_fill:
         return rows.dropDuplicates()
-    last_week = rows.agg(F.max("week_start_date")).scalar()
+    if last_week is None:
+        last_week = rows.agg(F.max("week_start_date")).scalar()
     per_code = rows.groupBy("stock_code").agg(
         F.min("week_start_date").alias("first_week"),
         F.map_from_entries(F.collect_set(F.struct("week_start_date", "demand"))).alias("obs"),
@@ -149,9 +150,11 @@ def encode_product(weekly: DataFrame) -> DataFrame:
     )
 
 
-def history_features(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
+def history_features(
+    weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, last_week: Column | None = None
+) -> DataFrame:
     """Past-only features for every panel row with a full history, without the product index."""
-    feats = zero_fill_panel(weekly, spec.zero_fill).select(
+    feats = zero_fill_panel(weekly, spec.zero_fill, last_week).select(
         "stock_code",
         "week_start_date",
         "demand",
@@ -163,14 +166,19 @@ def history_features(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) ->
     return feats.where(~F.col("_warm")).drop("_warm")
 
 
-def feature_table(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, codes: DataFrame | None = None) -> DataFrame:
+def feature_table(
+    weekly: DataFrame,
+    spec: FeatureSpec = DEFAULT_FEATURES,
+    codes: DataFrame | None = None,
+    last_week: Column | None = None,
+) -> DataFrame:
     """:func:`history_features` with the product index ``stock_code_cat``.
 
     ``codes`` is the index (from :func:`encode_product`); it is built from
     ``weekly`` when not given.
     """
     index = codes if codes is not None else encode_product(weekly)
-    feats = history_features(weekly, spec)
+    feats = history_features(weekly, spec, last_week)
     return feats.join(index, "stock_code", "left").select(*feats.columns, "stock_code_cat")
 
 

@@ -12,8 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import cleaning, decisions, demand, evaluation, features, profile, reports
-from shelfcast.plans import stages
+from shelfcast.operators import (
+    artifacts,
+    cleaning,
+    decisions,
+    demand,
+    evaluation,
+    features,
+    inventory,
+    profile,
+    reports,
+    resampling,
+)
+from shelfcast.plans import backtests, stages
 from shelfcast.sources.tables import (
     StageStore,
     input_state,
@@ -110,7 +121,7 @@ def streaming_weekly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = streaming.stream_table(spark, lines)
     query = streaming.start_weekly_demand_stream(spark, source, f"{root}/tables", f"{root}/checkpoint")
     query.awaitTermination()
-    return streaming.demand_table(spark, f"{root}/tables").read()
+    return streaming.weekly_demand(spark, f"{root}/tables")
 
 
 def load_or_build_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,9 +133,38 @@ def load_or_build_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def csv_stage_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast table after its way through a CSV file, as the ordering stage reads it."""
+    return _store(spark, "csv_stage_handover").hand_over_csv(_forecasts(spark, tables_dir), "forecasts")
+
+
+def next_week_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, "next_week_orders")
+    prepared = stages.prepare_demand(spark, table_path(tables_dir, "retail_lines"), store)
+    return store.publish(backtests.next_week_orders(prepared.demand, prepared.prices), "orders")
+
+
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _store(spark, "walk_forward_backtest")
+    clean = cleaning.clean_transactions(_raw(spark, tables_dir))
+    return backtests.walk_forward_backtest(store.publish(demand.weekly_lines(clean), "weekly_lines"), store)
+
+
+def model_backtest_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goes on from the forecasts that :func:`raw_to_orders` has stored for the same files."""
+    store = _store(spark, "raw_to_orders")
+    forecasts, prices, _ = stages.raw_to_forecasts(spark, table_path(tables_dir, "retail_lines"), store)
+    return reports.scenario_backtest(forecasts, prices, _scenarios(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- cleaning and demand
 
 
+def demand_artifacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = artifacts.distinct_lines(_full_raw(spark, tables_dir))
+    return artifacts.demand_artifacts(_store(spark, "demand_artifacts").publish(lines, "distinct_lines"))
+
+
 def read_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _raw(spark, tables_dir)
 
@@ -278,6 +318,12 @@ def early_stopping(spark, tables_dir):
     return model.history_table(spark)
 
 
+def forecast_feature_importance(spark, tables_dir):
+    model, rows = stages.fit_quantile_model(_weekly(spark, tables_dir))
+    rows.unpersist()
+    return model.importance_table(spark)
+
+
 def predict_quantiles(spark, tables_dir):
     model, rows = stages.fit_quantile_model(_weekly(spark, tables_dir))
     predictions = _store(spark, "predict_quantiles").publish(stages.predictions_long(model, rows), "predictions")
@@ -390,6 +436,14 @@ def service_levels(spark, tables_dir):
     return reports.service_levels(_scored(spark, tables_dir))
 
 
+def savings_interval(spark, tables_dir):
+    return resampling.savings_interval(_scored(spark, tables_dir))
+
+
+def carryover_backtest(spark, tables_dir):
+    return inventory.carryover_backtest(_scored(spark, tables_dir))
+
+
 def annualized_savings(spark, tables_dir):
     return reports.annualized_savings(_scored(spark, tables_dir))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import safe_pct
@@ -93,9 +93,11 @@ class ForecastResult:
     rows: DataFrame
 
 
-def model_rows(weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
-    """Model features with the chronological split; fails below 21 distinct weeks."""
-    return features.with_split(features.feature_table(weekly, spec), spec)
+def model_rows(
+    weekly: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES, last_week: Column | None = None
+) -> DataFrame:
+    """Model features up to ``last_week`` with the chronological split; fails if no week is left to train on."""
+    return features.with_split(features.feature_table(weekly, spec, last_week=last_week), spec)
 
 
 def fit_quantile_model(
@@ -103,9 +105,10 @@ def fit_quantile_model(
     spec: FeatureSpec = DEFAULT_FEATURES,
     params: BoostParams = BoostParams(),
     levels: tuple[float, ...] = QUANTILE_LEVELS,
+    last_week: Column | None = None,
 ) -> tuple[QuantileBoostModel, DataFrame]:
     """One global model per level, trained on the train weeks and stopped on the valid weeks."""
-    rows = model_rows(weekly, spec).persist()
+    rows = model_rows(weekly, spec, last_week).persist()
     return quantile_booster(levels, params).fit(rows), rows
 
 
@@ -235,6 +238,30 @@ def tier_savings(scored: DataFrame, prices: DataFrame, costs: CostModel = DEFAUL
     )
 
 
+def raw_to_forecasts(
+    spark: SparkSession,
+    raw_path: str,
+    store: StageStore,
+    rules: CleaningRules = DEFAULT_CLEANING,
+    spec: FeatureSpec = DEFAULT_FEATURES,
+    params: BoostParams = BoostParams(),
+    levels: tuple[float, ...] = QUANTILE_LEVELS,
+) -> tuple[DataFrame, DataFrame, str]:
+    """Raw lines -> model forecasts of the test weeks, unit prices, and the key that they are stored under.
+
+    Tables that ``store`` already holds for the same files and settings are used again.
+    """
+    prepared = prepare_demand(spark, raw_path, store, rules, reuse=True)
+    key = table_key(input_state(spark, raw_path), rules, spec, params, levels)
+    found = store.latest("forecasts", key)
+    if found:
+        forecasts = store.read_path(found)
+        store.publish(evaluation.forecast_evaluation(forecasts, levels), "forecast_report", key, reuse=True)
+    else:
+        forecasts = forecast_quantiles(prepared.demand, store, spec, params, levels, key).forecasts
+    return forecasts, prepared.prices, key
+
+
 def raw_to_orders(
     spark: SparkSession,
     raw_path: str,
@@ -250,16 +277,9 @@ def raw_to_orders(
     missing. Each table is stored under a key of the raw files and of every setting
     it depends on, so changed inputs or costs never meet old tables.
     """
-    prepared = prepare_demand(spark, raw_path, store, rules, reuse=True)
-    trained = table_key(input_state(spark, raw_path), rules, spec, params, costs.levels)
-    found = store.latest("forecasts", trained)
-    if found:
-        forecasts = store.read_path(found)
-        store.publish(evaluation.forecast_evaluation(forecasts, costs.levels), "forecast_report", trained, reuse=True)
-    else:
-        forecasts = forecast_quantiles(prepared.demand, store, spec, params, costs.levels, trained).forecasts
-    optimize_orders(forecasts, prepared.prices, store, costs, table_key(trained, costs), reuse=True)
-    return tier_savings(decisions.score_orders(forecasts, prepared.prices, costs), prepared.prices, costs)
+    forecasts, prices, key = raw_to_forecasts(spark, raw_path, store, rules, spec, params, costs.levels)
+    optimize_orders(forecasts, prices, store, costs, table_key(key, costs), reuse=True)
+    return tier_savings(decisions.score_orders(forecasts, prices, costs), prices, costs)
 
 
 def trailing_quantile_backtest(

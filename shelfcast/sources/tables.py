@@ -39,6 +39,19 @@ STAGE_TYPES = {
 }
 
 
+#: Commas separate, quotes are doubled, and quoted text keeps its white space and line breaks. An empty text is
+#: written as "", a null as nothing.
+CSV_DIALECT = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+#: What Spark's reader is told to return for "", so that it can be told from a null.
+EMPTY_TEXT = "\x00empty\x00"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -54,8 +67,7 @@ def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     fmt = fmt or ("csv" if path.endswith(".csv") else "parquet")
     try:
         if fmt == "csv":
-            table = spark.read.option("header", True).csv(path)
-            return table.withColumns({c: F.col(c).cast(t) for c, t in STAGE_TYPES.items() if c in table.columns})
+            return read_csv(spark, path)
         return spark.read.format(fmt).load(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
@@ -63,6 +75,25 @@ def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
         raise
 
 
+def read_csv(spark: SparkSession, path: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """A stage table from CSV text with a header, in the dialect ``CSV_DIALECT``.
+
+    Columns are found by name, whatever their order, and get their declared types (``STAGE_TYPES``; others are
+    text). With ``columns``, only these are returned, and a missing one is an error. A file is read by one
+    task, as a quoted text may hold line breaks; tables written here have many files.
+    """
+    table = spark.read.options(**CSV_DIALECT, multiLine="true", emptyValue=EMPTY_TEXT).csv(path)
+    missing = [c for c in columns or () if c not in table.columns]
+    if missing:
+        raise ValueError(f"the table at {path} lacks the columns {missing}; it has {table.columns}")
+    return table.select(
+        *[
+            F.when(F.col(c) != EMPTY_TEXT, F.col(c)).when(F.col(c) == EMPTY_TEXT, "").cast(STAGE_TYPES.get(c, "string")).alias(c)
+            for c in columns or table.columns
+        ]
+    )
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """The raw invoice lines: Invoice, StockCode, Quantity, InvoiceDate, Price.
 
@@ -147,10 +178,9 @@ class StageStore:
     def write(self, df: DataFrame, name: str, fmt: str = "parquet", key: str = "", **options: str) -> str:
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/v={stamp}"
-        writer = df.write.mode("errorifexists").format(fmt)
-        for key, value in options.items():
-            writer = writer.option(key, value)
-        writer.save(path)
+        if fmt == "csv":
+            options = {**CSV_DIALECT, "maxRecordsPerFile": "1000000", **options}
+        df.write.mode("errorifexists").format(fmt).options(**options).save(path)
         append_commit(self.spark, f"{self.root}/{name}/commits", version=stamp, path=path, key=key)
         return path
 
@@ -175,10 +205,11 @@ class StageStore:
         path = self.latest(name)
         if path is None:
             raise FileNotFoundError(f"stage table {name!r} has no committed version under {self.root}")
-        reader = self.spark.read.format(fmt)
-        for key, value in options.items():
-            reader = reader.option(key, value)
-        return reader.load(path)
+        return self.spark.read.format(fmt).options(**options).load(path)
+
+    def hand_over_csv(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as CSV text, replacing an earlier version, and read it back as the next stage does."""
+        return read_csv(self.spark, self.write(df, name, "csv"), tuple(df.columns))
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None

@@ -1,5 +1,5 @@
 """Incremental weekly demand: idempotent batch merges and a Structured Streaming job."""
 
-from shelfcast.streaming.weekly import AdditiveTable, merge_weekly_demand, start_weekly_demand_stream
+from shelfcast.streaming.weekly import merge_weekly_demand, start_weekly_demand_stream, weekly_demand
 
-__all__ = ["AdditiveTable", "merge_weekly_demand", "start_weekly_demand_stream"]
+__all__ = ["merge_weekly_demand", "start_weekly_demand_stream", "weekly_demand"]

@@ -1,113 +1,30 @@
 """Weekly demand maintained from arriving invoice lines.
 
-The demand table is additive: each merged batch (or streaming micro-batch)
-contributes its per-(code, week) sums as an immutable, committed part named
-by its batch id, and the table is the sum of all committed parts. That makes a
-merge an upsert (an existing key gains the batch sum, a new key is inserted),
-makes re-running a batch a no-op (its id is already committed), and makes the
-result independent of how lines are cut into batches. Late lines need no
-watermark: they simply add to their week whenever they arrive.
-
-The streaming job is Structured Streaming with ``foreachBatch``: Spark's
-checkpoint records source progress, and a micro-batch that is replayed after a
-restart carries the same epoch id, which the table has already committed, so
-nothing is lost or counted twice.
+The demand table is additive. Each merged batch (or streaming micro-batch) adds its sums per product and
+week as one partition, named by the batch, and the table is the sum over all partitions. Merging a batch
+again overwrites its own partition with the same sums, so replays change nothing, and the result does not
+depend on how lines are cut into batches. Late lines need no watermark: they add to their week whenever
+they arrive.
+
+The streaming job is Structured Streaming with ``foreachBatch``: Spark's checkpoint records the source's
+progress, and a micro-batch that is replayed after a restart has the same number, hence the same partition.
 """
 
 from __future__ import annotations
 
 import hashlib
-import time
-import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import week_start
 from shelfcast.operators.cleaning import rejection_reason
 from shelfcast.params import DEFAULT_CLEANING, CleaningRules
-from shelfcast.sources.tables import RAW_COLUMNS, append_commit, read_commits, read_table
+from shelfcast.sources.tables import RAW_COLUMNS, read_table
 
-
-class AdditiveTable:
-    """A table of summed values keyed by ``keys``, built from committed parts.
-
-    A batch writes its part to ``<root>/parts/batch=<id>/attempt=<uuid>`` and
-    then appends (batch id, path) to the commit log ``<root>/commits``. Only
-    the first committed attempt of a batch id counts, so a batch id is merged
-    at most once, and an attempt that failed before committing is ignored.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, keys: tuple[str, ...], values: tuple[str, ...]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.values = values
-
-    def _first_attempts(self) -> DataFrame | None:
-        commits = read_commits(self.spark, f"{self.root}/commits")
-        if commits is None:
-            return None
-        return commits.groupBy("batch").agg(
-            F.min_by("path", "stamp").alias("path"), F.min("stamp").alias("stamp")
-        )
-
-    def committed(self) -> dict[str, str]:
-        """Committed batch id -> folder of its first committed attempt (one row per batch)."""
-        first = self._first_attempts()
-        return {} if first is None else {r.batch: r.path for r in first.collect()}
-
-    def merge(self, sums: DataFrame, batch_id: str) -> bool:
-        """Commit one batch of per-key sums; False when the batch id was already merged."""
-        if batch_id in self.committed():
-            return False
-        path = f"{self.root}/parts/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        sums.select(*self.keys, *self.values).write.mode("errorifexists").parquet(path)
-        append_commit(self.spark, f"{self.root}/commits", batch=batch_id, path=path, stamp=f"{time.time_ns():020d}")
-        return True
-
-    def _live_parts(self) -> tuple[list[str], list[str]]:
-        """What makes up the table now: the newest snapshot (if any), and the parts that it does not hold.
-
-        The second list names all parts, those within the snapshot included.
-        """
-        first = self._first_attempts()
-        if first is None:
-            return [], []
-        parts = [r.path for r in first.select("path").collect()]
-        snapshots = read_commits(self.spark, f"{self.root}/snapshots")
-        latest = None if snapshots is None else snapshots.orderBy(F.desc("stamp")).first()
-        if latest is None:
-            return parts, parts
-        held = {r.part for r in self.spark.read.parquet(latest.cover).collect()}
-        return [latest.path, *(p for p in parts if p not in held)], parts
-
-    def read(self) -> DataFrame:
-        """The merged table: one row per key with every committed part's values summed."""
-        return self._merged(self._live_parts()[0])
-
-    def _merged(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            raise FileNotFoundError(f"no merged batches under {self.root}")
-        rows = self.spark.read.parquet(*paths)
-        return rows.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
-
-    def compact(self) -> str:
-        """Write the merged table as a snapshot so later reads touch one part plus newer batches.
-
-        Parts stay in place (nothing is deleted); the snapshot lists the parts it
-        holds, as read from the log once, so a batch committed meanwhile is neither
-        lost nor counted twice. Batch ids stay committed, so replays remain no-ops.
-        """
-        live, parts = self._live_parts()
-        merged = self._merged(live)
-        stamp = f"{time.time_ns():020d}"
-        cover = f"{self.root}/snapshots-cover/v={stamp}-{uuid.uuid4().hex[:8]}"
-        self.spark.createDataFrame([(p,) for p in parts], "part string").write.parquet(cover)
-        path = f"{self.root}/snapshots-data/v={stamp}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(path)
-        append_commit(self.spark, f"{self.root}/snapshots", path=path, cover=cover, stamp=stamp)
-        return path
+DEMAND_SCHEMA = "stock_code string, week_start_date date, demand bigint, batch string"
+REJECTED_SCHEMA = "reason string, n_lines bigint, batch string"
 
 
 def batch_sums(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> tuple[DataFrame, DataFrame]:
@@ -126,28 +43,38 @@ def batch_sums(lines: DataFrame, rules: CleaningRules = DEFAULT_CLEANING) -> tup
     return demand, rejected
 
 
-def demand_table(spark: SparkSession, root: str) -> AdditiveTable:
-    return AdditiveTable(spark, f"{root}/demand", ("stock_code", "week_start_date"), ("demand",))
+def write_batch(sums: DataFrame, path: str, batch_id: str) -> None:
+    """Store a batch's sums as its partition of the table at ``path``; other batches stay as they are."""
+    batch = sums.withColumn("batch", F.lit(batch_id))
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
 
+def merge_weekly_demand(lines: DataFrame, root: str, batch_id: str, rules: CleaningRules = DEFAULT_CLEANING) -> None:
+    """Merge one batch of raw invoice lines into the tables under ``root``; merging it again changes nothing."""
+    demand, rejected = batch_sums(lines, rules)
+    write_batch(rejected, f"{root}/rejected", batch_id)
+    write_batch(demand, f"{root}/demand", batch_id)
 
-def rejects_table(spark: SparkSession, root: str) -> AdditiveTable:
-    return AdditiveTable(spark, f"{root}/rejected", ("reason",), ("n_lines",))
 
+def weekly_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Demand per product and week over all merged batches."""
+    rows = spark.read.schema(DEMAND_SCHEMA).parquet(f"{root}/demand")
+    return rows.groupBy("stock_code", "week_start_date").agg(F.sum("demand").alias("demand"))
 
-def merge_weekly_demand(
-    lines: DataFrame, root: str, batch_id: str, rules: CleaningRules = DEFAULT_CLEANING
-) -> bool:
-    """Merge one batch of raw invoice lines into the demand table under ``root``.
 
-    Returns False (and changes nothing) when ``batch_id`` was merged before.
-    """
-    spark = lines.sparkSession
-    demand, rejected = batch_sums(lines, rules)
-    table = demand_table(spark, root)
-    if batch_id in table.committed():
+def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rejected lines per cleaning rule over all merged batches."""
+    rows = spark.read.schema(REJECTED_SCHEMA).parquet(f"{root}/rejected")
+    return rows.groupBy("reason").agg(F.sum("n_lines").alias("n_lines"))
+
+
+def has_other_streams(spark: SparkSession, root: str, stream: str) -> bool:
+    """Whether the demand table holds batches of another stream; only partition names decide."""
+    try:
+        batches = spark.read.schema(DEMAND_SCHEMA).parquet(f"{root}/demand").select("batch")
+    except AnalysisException:
         return False
-    rejects_table(spark, root).merge(rejected, batch_id)
-    return table.merge(demand, batch_id)
+    return not batches.where(F.col("batch").startswith("stream-") & ~F.col("batch").startswith(stream)).isEmpty()
 
 
 def start_weekly_demand_stream(
@@ -167,8 +94,7 @@ def start_weekly_demand_stream(
 
     # Epochs count from 0 in every checkpoint, so batch ids name the checkpoint too.
     stream = f"stream-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}"
-    others = {b for b in demand_table(spark, root).committed() if b.startswith("stream-") and not b.startswith(stream)}
-    if others:
+    if has_other_streams(spark, root, stream):
         raise ValueError(f"{root} holds lines streamed with another checkpoint; they would count twice")
 
     def merge_epoch(batch: DataFrame, epoch_id: int) -> None:

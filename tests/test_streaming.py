@@ -46,9 +46,10 @@ def test_merge_is_independent_of_batch_cuts_and_idempotent(spark):
         bounds = [-1, *cuts, positions[-1]]
         for i in range(len(bounds) - 1):
             part = df.where((F.col("_pos") > bounds[i]) & (F.col("_pos") <= bounds[i + 1])).drop("_pos")
-            assert weekly.merge_weekly_demand(part, root, f"b{i}")
-        assert not weekly.merge_weekly_demand(df.drop("_pos"), root, "b0")
-        got = sorted(map(tuple, weekly.demand_table(spark, root).read().collect()))
+            weekly.merge_weekly_demand(part, root, f"b{i}")
+        first = df.where(F.col("_pos") <= bounds[1]).drop("_pos")
+        weekly.merge_weekly_demand(first, root, "b0")
+        got = sorted(map(tuple, weekly.weekly_demand(spark, root).collect()))
         assert got == batch_truth(df.drop("_pos"))
 
 
@@ -66,44 +67,21 @@ def test_stream_restart_neither_loses_nor_double_counts(spark):
     source = weekly.stream_source(spark, landing, max_files=1)
     q = weekly.start_weekly_demand_stream(spark, source, f"{root}/tables", f"{root}/ckpt")
     q.awaitTermination()
-    got = sorted(map(tuple, weekly.demand_table(spark, f"{root}/tables").read().collect()))
+    got = sorted(map(tuple, weekly.weekly_demand(spark, f"{root}/tables").collect()))
     assert got == batch_truth(df)
-    rejected = {r.reason: r.n_lines for r in weekly.rejects_table(spark, f"{root}/tables").read().collect()}
+    rejected = {r.reason: r.n_lines for r in weekly.rejected_lines(spark, f"{root}/tables").collect()}
     expect = {r.rule: r.removed for r in cleaning.cleaning_funnel(df).collect() if r.step > 0 and r.removed > 0}
     assert rejected == expect
 
 
-def test_compaction_keeps_the_sum_and_replays_stay_no_ops(spark):
-    df = lines(spark).withColumn("_pos", F.monotonically_increasing_id()).checkpoint()
-    positions = sorted(r._pos for r in df.select("_pos").collect())
-    root = fresh_root(spark)
-    bounds = [-1, positions[15], positions[30], positions[45], positions[-1]]
-    parts = [df.where((F.col("_pos") > bounds[i]) & (F.col("_pos") <= bounds[i + 1])).drop("_pos") for i in range(4)]
-    for i in range(3):
-        weekly.merge_weekly_demand(parts[i], root, f"b{i}")
-    weekly.demand_table(spark, root).compact()
-    assert not weekly.merge_weekly_demand(parts[0], root, "b0")
-    weekly.merge_weekly_demand(parts[3], root, "b3")
-    got = sorted(map(tuple, weekly.demand_table(spark, root).read().collect()))
-    assert got == batch_truth(df.drop("_pos"))
-
-
-def test_batch_committed_during_compaction_counts_once(spark, monkeypatch):
+def test_corrected_batch_replaces_its_first_version_only(spark):
     df = lines(spark).checkpoint()
     root = fresh_root(spark)
-    weekly.merge_weekly_demand(df, root, "b0")
-    table = weekly.demand_table(spark, root)
-    merged = weekly.AdditiveTable._merged
-
-    def with_late_batch(self, paths):
-        weekly.merge_weekly_demand(df, root, "b1")
-        return merged(self, paths)
-
-    monkeypatch.setattr(weekly.AdditiveTable, "_merged", with_late_batch)
-    table.compact()
-    monkeypatch.undo()
-    once = {(c, w): d for c, w, d in batch_truth(df)}
-    assert {(r.stock_code, r.week_start_date): r.demand for r in table.read().collect()} == {k: 2 * d for k, d in once.items()}
+    early, late = df.where("InvoiceDate < '2023-01-30'"), df.where("InvoiceDate >= '2023-01-30'")
+    weekly.merge_weekly_demand(early, root, "0007")
+    weekly.merge_weekly_demand(late.limit(3), root, "0008")
+    weekly.merge_weekly_demand(late, root, "0008")
+    assert sorted(map(tuple, weekly.weekly_demand(spark, root).collect())) == batch_truth(df)
 
 
 def test_stream_reads_a_folder_table_and_refuses_a_second_checkpoint(spark):
@@ -112,6 +90,6 @@ def test_stream_reads_a_folder_table_and_refuses_a_second_checkpoint(spark):
     df.repartition(3).write.parquet(f"{root}/retail_lines.parquet")
     source = weekly.stream_table(spark, f"{root}/retail_lines.parquet")
     weekly.start_weekly_demand_stream(spark, source, f"{root}/tables", f"{root}/first").awaitTermination()
-    assert sorted(map(tuple, weekly.demand_table(spark, f"{root}/tables").read().collect())) == batch_truth(df)
+    assert sorted(map(tuple, weekly.weekly_demand(spark, f"{root}/tables").collect())) == batch_truth(df)
     with pytest.raises(ValueError, match="another checkpoint"):
         weekly.start_weekly_demand_stream(spark, source, f"{root}/tables", f"{root}/second")
