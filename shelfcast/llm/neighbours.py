@@ -99,16 +99,16 @@ def fit_forest(x: np.ndarray, trees: int, depth: int, seed: int) -> Forest:
     return Forest(planes, cuts, depth)
 
 
-def usable(embedding: Column, size: int | None = None) -> Column:
+def usable(embedding: Column) -> Column:
     """Whether a vector is neither null nor zero and all of its components are finite numbers."""
     finite = F.forall(embedding, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
-    usable = embedding.isNotNull() & finite & F.exists(embedding, lambda v: v != 0)
-    return usable if size is None else usable & (F.size(embedding) == size)
+    return embedding.isNotNull() & finite & F.exists(embedding, lambda v: v != 0)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
     """A list column without nulls as a matrix of doubles."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype("float64")
+    size = len(column[0]) if len(column) else 0
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), size).astype("float64")
 
 
 def best_pairs(query_ids, queries, ids, vectors, k: int) -> pd.DataFrame:
@@ -123,7 +123,8 @@ def best_pairs(query_ids, queries, ids, vectors, k: int) -> pd.DataFrame:
         for i, scores in enumerate(rough, start=start):
             scores[ids == query_ids[i]] = -np.inf
             if len(scores) > k:
-                near = np.flatnonzero(scores >= np.partition(scores, -k)[-k] - 1e-9 * (1 + np.abs(scores[np.argmax(scores)])))
+                slack = 1e-9 * (1 + abs(scores.max()))
+                near = np.flatnonzero(scores >= np.partition(scores, -k)[-k] - slack)
             else:
                 near = np.arange(len(scores))
             near = near[ids[near] != query_ids[i]]
@@ -131,7 +132,8 @@ def best_pairs(query_ids, queries, ids, vectors, k: int) -> pd.DataFrame:
             order = np.lexsort((ids[near], -exact))[:k]
             found.append((np.full(len(order), query_ids[i]), ids[near][order], exact[order]))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [[], [], []]
-    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
+    types = {"query_id": "int64", "vec_id": "int64", "score": "float64"}
+    return pd.DataFrame(dict(zip(types, columns))).astype(types)
 
 
 def nearest(found: DataFrame, k: int) -> DataFrame:
@@ -156,6 +158,8 @@ def true_neighbours(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k:
 def measured_probes(vectors: DataFrame, queries: DataFrame, forest: Forest, k: int, recall: float) -> int:
     """The smallest number of leaves in which ``recall`` of the true neighbours of ``MEASURED`` queries lie."""
     some = smallest_hashes(queries, ["vec_id"], MEASURED).toPandas()
+    if some.empty:
+        return 1
     asked = np.array(some["embedding"].tolist(), dtype="float64")
     truth = true_neighbours(vectors, some["vec_id"].to_numpy(), asked, k)
     truth = truth.join(vectors, "vec_id").select("query_id", "embedding").toPandas()
@@ -185,7 +189,7 @@ def nearest_neighbours(
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("is_query"))
     vectors = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     size = vectors.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
+    if size is None:  # an empty table
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors = vectors.where(F.size("embedding") == size["size"])
     sample = smallest_hashes(vectors.select("vec_id", "embedding"), ["vec_id"], SAMPLE).orderBy("vec_id").toPandas()
@@ -231,7 +235,7 @@ def nearest_neighbours(
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         if not (asked.num_rows and held.num_rows):
-            return pa.Table.from_pandas(best_pairs([], [], [], [], k).astype({"query_id": "int64", "vec_id": "int64", "score": "float64"}), preserve_index=False)
+            return pa.Table.from_pandas(best_pairs([], [], [], [], k), preserve_index=False)
         sides = [(t.column("vec_id").to_numpy(), matrix(t.column("embedding").combine_chunks())) for t in (asked, held)]
         return pa.Table.from_pandas(best_pairs(*sides[0], *sides[1], k), preserve_index=False)
 
