@@ -14,10 +14,13 @@ rounded half to even, then the single-week cost of each.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import clipped_order, nearest_level, realized_cost
+from shelfcast.functions.quantiles import quantiles
 from shelfcast.params import DEFAULT_COSTS, TIERS, CostModel, check_levels, level_label
 
 FORECAST_COLUMNS = ("stock_code", "week_start_date", "actual", "p33", "p50", "p67", "p82", "p90")
@@ -31,15 +34,20 @@ def listed_prices(prices: DataFrame) -> DataFrame:
 def price_stats(prices: DataFrame, costs: CostModel = DEFAULT_COSTS) -> Column:
     """One scalar subquery with the interpolated tercile cuts and median of the listed prices.
 
-    A single subquery serves every use, so the price list is aggregated once per query.
+    A single subquery serves every use, so the price list is aggregated once per query. Where ``costs`` holds
+    the values (:func:`with_price_stats`), it is not read at all.
     """
-    lo, hi = costs.tier_cuts
-    stats = listed_prices(prices).agg(
-        F.percentile("unit_price", F.array(F.lit(lo), F.lit(hi), F.lit(0.5))).alias("c")
-    )
-    return stats.select(
-        F.struct(F.col("c")[0].alias("q_lo"), F.col("c")[1].alias("q_hi"), F.col("c")[2].alias("median"))
-    ).scalar()
+    names = ("q_lo", "q_hi", "median")
+    if costs.price_stats:
+        return F.struct(*[F.lit(value).alias(name) for name, value in zip(names, costs.price_stats)])
+    stats = quantiles(listed_prices(prices), "unit_price", (*costs.tier_cuts, 0.5))
+    return stats.select(F.struct(*[F.col(f"q{i}").alias(name) for i, name in enumerate(names)])).scalar()
+
+
+def with_price_stats(prices: DataFrame, costs: CostModel = DEFAULT_COSTS) -> CostModel:
+    """``costs`` with the cuts and median of these prices, for several reports over the same price list."""
+    stats = quantiles(listed_prices(prices), "unit_price", (*costs.tier_cuts, 0.5)).first()
+    return replace(costs, price_stats=None if stats["q0"] is None else tuple(stats))
 
 
 def tier_cuts(prices: DataFrame, costs: CostModel = DEFAULT_COSTS) -> tuple[Column, Column]:

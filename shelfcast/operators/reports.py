@@ -50,15 +50,13 @@ def regret_totals(scored: DataFrame) -> DataFrame:
     )
 
 
-def _rmse(order: str) -> Column:
-    return F.sqrt(F.avg(F.pow(F.col(order) - F.col("actual"), 2)))
-
-
-def strategy_rmse(scored: DataFrame) -> DataFrame:
+def rmse_from_sums(sums: DataFrame) -> DataFrame:
     """Order RMSE per strategy, cost totals, and whether the cheaper strategy is no more accurate."""
-    stats = scored.agg(
-        _rmse("accuracy_order").alias("rmse_accuracy"),
-        _rmse("decision_order").alias("rmse_decision"),
+    stats = sums.agg(
+        *[
+            F.sqrt(F.try_divide(F.sum(f"squares_{s}"), F.sum(f"orders_{s}"))).alias(f"rmse_{s}")
+            for s in ("accuracy", "decision")
+        ],
         F.sum("cost_accuracy").alias("cost_accuracy"),
         F.sum("cost_decision").alias("cost_decision"),
     )
@@ -68,24 +66,34 @@ def strategy_rmse(scored: DataFrame) -> DataFrame:
     )
 
 
-def regret_by_product(scored: DataFrame) -> DataFrame:
-    """Economics, weeks, summed costs, savings and order RMSEs per product (economics and
-    RMSEs come from one aggregate instead of two group-bys and a join)."""
-    per = scored.groupBy("stock_code").agg(
-        F.max("unit_price").alias("unit_price"),
-        F.max("tier").alias("tier"),
-        F.max("margin").alias("margin"),
-        F.max("cu").alias("cu"),
-        F.max("co").alias("co"),
-        F.max("cr").alias("cr"),
-        F.max("chosen_q").alias("chosen_q"),
+def strategy_rmse(scored: DataFrame) -> DataFrame:
+    return rmse_from_sums(product_sums(scored))
+
+
+def product_sums(scored: DataFrame) -> DataFrame:
+    """Per product its economics, weeks, summed costs, and the orders' squared errors with their number.
+
+    Every report over products or totals follows from this table, so the forecasts are scored once.
+    """
+    errors = {}
+    for strategy in ("accuracy", "decision"):
+        error = F.pow(F.col(f"{strategy}_order") - F.col("actual"), 2)
+        errors |= {f"squares_{strategy}": F.sum(error), f"orders_{strategy}": F.count(error)}
+    return scored.groupBy("stock_code").agg(
+        *[F.max(c).alias(c) for c in ("unit_price", "tier", "margin", "cu", "co", "cr", "chosen_q")],
         F.count(F.lit(1)).cast("bigint").alias("n_weeks"),
         F.sum("cost_accuracy").alias("cost_accuracy"),
         F.sum("cost_decision").alias("cost_decision"),
-        _rmse("accuracy_order").alias("rmse_accuracy"),
-        _rmse("decision_order").alias("rmse_decision"),
+        *[total.alias(name) for name, total in errors.items()],
     )
-    return per.select(
+
+
+def regret_from_sums(sums: DataFrame) -> DataFrame:
+    """Economics, weeks, summed costs, savings and order RMSEs per product."""
+    rmse = [
+        F.sqrt(F.try_divide(f"squares_{s}", f"orders_{s}")).alias(f"rmse_{s}") for s in ("accuracy", "decision")
+    ]
+    return sums.select(
         "stock_code",
         "unit_price",
         "tier",
@@ -98,11 +106,14 @@ def regret_by_product(scored: DataFrame) -> DataFrame:
         "cost_accuracy",
         "cost_decision",
         (F.col("cost_accuracy") - F.col("cost_decision")).alias("savings"),
-        "rmse_accuracy",
-        "rmse_decision",
+        *rmse,
     )
 
 
+def regret_by_product(scored: DataFrame) -> DataFrame:
+    return regret_from_sums(product_sums(scored))
+
+
 def sorted_regret(by_product: DataFrame) -> DataFrame:
     """The per-product table by savings descending, ties by stock_code."""
     return by_product.orderBy(F.desc_nulls_last(rounded(F.col("savings"))), "stock_code")

@@ -68,6 +68,8 @@ class CostModel:
     levels: tuple[float, ...] = QUANTILE_LEVELS
     round_orders: bool = True
     tier_cuts: tuple[float, float] = (1.0 / 3.0, 2.0 / 3.0)
+    # Lower and upper tier cut and median of the prices, where they are known already.
+    price_stats: tuple[float, float, float] | None = None
 
     def __hash__(self) -> int:
         return hash((self.holding, tuple(sorted(self.margins.items())), self.levels, self.round_orders))

@@ -10,7 +10,6 @@ or, where a job says so, goes on from the tables that are there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.operators import (
     artifacts,
@@ -79,9 +78,7 @@ def prepare_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = _store(spark, "profile_demand")
     weekly = _weekly(spark, tables_dir)
-    hist = profile.demand_histogram(weekly)
-    store.write(hist.where(F.col("scale") == "raw"), "histogram_raw")
-    store.write(hist.where(F.col("scale") == "log1p"), "histogram_log1p")
+    store.write(profile.demand_histogram(weekly), "histograms")
     return profile.profile_table(weekly)
 
 

@@ -57,19 +57,17 @@ def prepare_demand(
     lines = read_transactions(spark, raw_path)
     key = table_key(input_state(spark, raw_path), rules)
 
-    def publish(df: DataFrame, name: str) -> DataFrame:
-        return store.publish(df, name, key, reuse)
-
-    summary = publish(demand.line_summary(lines, rules), "line_summary")
+    summary = store.publish(demand.line_summary(lines, rules), "line_summary", key, reuse)
     weekly = demand.weekly_from_summary(summary)
-    kept = publish(demand.filter_min_history(weekly, rules.min_weeks, deduplicate=False), "demand")
-    return PreparedDemand(
-        demand=kept,
-        prices=publish(demand.unit_prices_from_weekly(weekly, rules.min_weeks), "prices"),
-        sample=publish(demand.demand_sample(kept, rules.sample_rows), "sample"),
-        funnel=publish(demand.funnel_from_summary(summary), "funnel"),
-        summary=publish(demand.demand_summary(weekly.select(*demand.DEMAND_COLUMNS), rules.min_weeks), "summary"),
-    )
+    kept = demand.filter_min_history(weekly, rules.min_weeks, deduplicate=False)
+    outputs = {
+        "demand": kept,
+        "prices": demand.unit_prices_from_weekly(weekly, rules.min_weeks),
+        "sample": demand.demand_sample(kept, rules.sample_rows),
+        "funnel": demand.funnel_from_summary(summary),
+        "summary": demand.demand_summary(weekly.select(*demand.DEMAND_COLUMNS), rules.min_weeks),
+    }
+    return PreparedDemand(*store.publish_all(outputs, key, reuse))
 
 
 def split_lines(
@@ -203,18 +201,21 @@ def optimize_orders(
 ) -> OptimizeResult:
     """Score the forecasts, publish the per-product regret table (by savings) and the reports.
 
+    The forecasts are scored once, into sums per product; all reports derive from that table.
     With ``reuse``, tables already stored under ``key`` are kept.
     """
+    costs = decisions.with_price_stats(prices, costs)
     scored = decisions.score_orders(forecasts, prices, costs)
+    sums = store.publish(reports.product_sums(scored), "product_sums", key, reuse)
     outputs = {
-        "regret": reports.sorted_regret(reports.regret_by_product(scored)),
-        "regret_totals": reports.regret_totals(scored),
-        "strategy_rmse": reports.strategy_rmse(scored),
+        "regret": reports.sorted_regret(reports.regret_from_sums(sums)),
+        "regret_totals": reports.regret_totals(sums),
+        "strategy_rmse": reports.rmse_from_sums(sums),
         "tier_summary": reports.tier_summary(prices, costs),
         "quantile_mix": reports.quantile_mix(decisions.product_economics(prices, costs)),
-        "win_loss": reports.win_loss_counts(scored),
+        "win_loss": reports.win_loss_counts(sums),
     }
-    return OptimizeResult(*[store.publish(df, name, key, reuse) for name, df in outputs.items()])
+    return OptimizeResult(*store.publish_all(outputs, key, reuse))
 
 
 # ------------------------------------------------------------------ chains
@@ -279,6 +280,7 @@ def raw_to_orders(
     """
     forecasts, prices, key = raw_to_forecasts(spark, raw_path, store, rules, spec, params, costs.levels)
     optimize_orders(forecasts, prices, store, costs, table_key(key, costs), reuse=True)
+    costs = decisions.with_price_stats(prices, costs)
     return tier_savings(decisions.score_orders(forecasts, prices, costs), prices, costs)
 
 
@@ -302,8 +304,8 @@ def trailing_quantile_backtest(
     # Stored, so that every use compares the same sums with the tier cuts.
     prices = store.publish(demand.unit_prices_from_weekly(weekly, rules.min_weeks), "prices")
     forecasts = features.trailing_quantile_forecast(kept, spec, costs.levels)
-    scored = decisions.score_orders(forecasts, prices, costs)
-    return tier_savings(scored, prices, costs)
+    costs = decisions.with_price_stats(prices, costs)
+    return tier_savings(decisions.score_orders(forecasts, prices, costs), prices, costs)
 
 
 # Equivalent DuckDB SQL, used by the tests, for the trailing-quantile chain over retail_lines.

@@ -14,6 +14,7 @@ import json
 import tempfile
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, is_dataclass
 
 from pyspark.errors import AnalysisException
@@ -188,6 +189,11 @@ class StageStore:
         """Write ``df`` and read it back; with ``reuse``, a version stored under ``key`` is read instead."""
         return self.read_path((reuse and self.latest(name, key)) or self.write(df, name, key=key))
 
+    def publish_all(self, tables: dict[str, DataFrame], key: str = "", reuse: bool = False) -> list[DataFrame]:
+        """:meth:`publish` for several tables at once: small jobs that would leave most cores idle one by one."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            return list(pool.map(lambda name: self.publish(tables[name], name, key, reuse), tables))
+
     def read_path(self, path: str, fmt: str = "parquet") -> DataFrame:
         """Read a version returned by :meth:`write`."""
         return self.spark.read.format(fmt).load(path)
