@@ -60,14 +60,15 @@ def zero_fill_panel(weekly: DataFrame, zero_fill: bool = True, last_week: Column
     )
 
 
-def lag_columns(lags: tuple[int, ...] = DEFAULT_FEATURES.lags) -> list[Column]:
+def lag_columns(spec: FeatureSpec = DEFAULT_FEATURES) -> list[Column]:
     w = by_product()
-    return [F.lag("demand", k).over(w).cast("double").alias(f"lag_{k}") for k in lags]
+    return [F.lag("demand", k + spec.lead_time - 1).over(w).cast("double").alias(f"lag_{k}") for k in spec.lags]
 
 
-def rolling_columns(window: int = DEFAULT_FEATURES.rolling_window) -> list[Column]:
-    """Mean and sample std of the ``window`` rows before the current one; null unless all exist."""
-    frame = by_product().rowsBetween(-window, -1)
+def rolling_columns(spec: FeatureSpec = DEFAULT_FEATURES) -> list[Column]:
+    """Mean and sample std of the latest rows that the lead time allows; null unless all exist."""
+    window = spec.rolling_window
+    frame = by_product().rowsBetween(-window - spec.lead_time + 1, -spec.lead_time)
     full = F.count("demand").over(frame) == window
     return [
         F.when(full, F.avg("demand").over(frame)).alias(f"roll_mean_{window}"),
@@ -84,11 +85,11 @@ def calendar_columns() -> list[Column]:
 
 
 def lag_features(panel: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
-    return panel.select("stock_code", "week_start_date", "demand", *lag_columns(spec.lags))
+    return panel.select("stock_code", "week_start_date", "demand", *lag_columns(spec))
 
 
 def rolling_features(panel: DataFrame, spec: FeatureSpec = DEFAULT_FEATURES) -> DataFrame:
-    return panel.select("stock_code", "week_start_date", "demand", *rolling_columns(spec.rolling_window))
+    return panel.select("stock_code", "week_start_date", "demand", *rolling_columns(spec))
 
 
 def calendar_features(panel: DataFrame) -> DataFrame:
@@ -158,8 +159,8 @@ def history_features(
         "stock_code",
         "week_start_date",
         "demand",
-        *lag_columns(spec.lags),
-        *rolling_columns(spec.rolling_window),
+        *lag_columns(spec),
+        *rolling_columns(spec),
         *calendar_columns(),
         warmup_flag(spec).alias("_warm"),
     )

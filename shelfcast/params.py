@@ -42,7 +42,10 @@ class CleaningRules:
 
 @dataclass(frozen=True)
 class FeatureSpec:
-    """Panel and feature settings of the forecast stage."""
+    """Panel and feature settings of the forecast stage.
+
+    ``lead_time`` is how many weeks before the forecast week the features end; 1 uses all earlier weeks.
+    """
 
     lags: tuple[int, ...] = (1, 2, 3, 4)
     rolling_window: int = 4
@@ -50,6 +53,7 @@ class FeatureSpec:
     test_weeks: int = 12
     valid_weeks: int = 8
     trailing_weeks: int = 26
+    lead_time: int = 1
 
 
 @dataclass(frozen=True)

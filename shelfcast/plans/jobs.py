@@ -22,8 +22,9 @@ from shelfcast.operators import (
     profile,
     reports,
     resampling,
+    spellings,
 )
-from shelfcast.plans import backtests, stages
+from shelfcast.plans import backtests, lead_times, stages
 from shelfcast.sources.tables import (
     StageStore,
     input_state,
@@ -147,6 +148,12 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backtests.walk_forward_backtest(store.publish(demand.weekly_lines(clean), "weekly_lines"), store)
 
 
+def lead_time_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lead_times.lead_time_backtest(
+        _weekly(spark, tables_dir), _prices(spark, tables_dir), _store(spark, "lead_time_backtest")
+    )
+
+
 def model_backtest_by_scenario(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Goes on from the forecasts that :func:`raw_to_orders` has stored for the same files."""
     store = _store(spark, "raw_to_orders")
@@ -228,6 +235,10 @@ def demand_summary(spark, tables_dir):
     return demand.demand_summary(demand.weekly_demand(cleaning.clean_transactions(_raw(spark, tables_dir))))
 
 
+def code_spellings(spark, tables_dir):
+    return spellings.code_spellings(demand.weekly_lines(cleaning.clean_transactions(_raw(spark, tables_dir))))
+
+
 # ---------------------------------------------------------------- profile
 
 

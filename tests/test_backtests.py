@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators import inventory, resampling
 from shelfcast.operators.boosting import BoostParams
 from shelfcast.params import QUANTILE_LEVELS, level_label
-from shelfcast.plans import backtests, jobs, stages
+from shelfcast.plans import backtests, jobs, lead_times, stages
 from shelfcast.sources.tables import StageStore, work_root
 
 QUICK = BoostParams(learning_rate=0.2, max_depth=4, patience=5, max_rounds=40)
@@ -73,6 +73,28 @@ def test_walk_forward_folds_know_nothing_of_later_weeks(spark, weekly):
     assert first.asDict() == pytest.approx(got[0].asDict())
 
 
+def test_longer_lead_times_use_older_weeks(spark, weekly):
+    prices = weekly.select("stock_code", (F.col("price_sum") / 2).alias("unit_price")).distinct()
+
+    def forecasts(sales, name):
+        table = lead_times.lead_time_backtest(sales, prices, store(spark, name), (1, 3), params=QUICK)
+        return {(r.lead_time, r.stock_code, r.week_start_date): r for r in table.collect()}
+
+    got = forecasts(weekly, "lead-times")
+    assert len(got) == 2 * 12 * 12
+    changed = dt.date(2024, 5, 20)
+    late = F.when(F.col("week_start_date") == changed, F.col("demand") + 500).otherwise(F.col("demand"))
+    moved = set()
+    for (lead, code, week), r in forecasts(weekly.withColumn("demand", late), "changed-lead-times").items():
+        values = [r[level_label(q)] for q in QUANTILE_LEVELS]
+        assert values == sorted(values)
+        if values != [got[lead, code, week][level_label(q)] for q in QUANTILE_LEVELS]:
+            moved.add((lead, (week - changed).days // 7))
+    assert (1, 1) in moved and all(weeks >= lead for lead, weeks in moved)
+    report = store(spark, "lead-times").read("lead_time_report").collect()
+    assert len(report) == 2 and all(r.savings == pytest.approx(r.cost_accuracy - r.cost_decision) for r in report)
+
+
 def test_stock_is_carried_into_the_next_week(spark):
     rows = [
         ("a", dt.date(2024, 1, 1), 2, 10.0, 5.0, 3.0, 1.0),
