@@ -74,7 +74,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     Null texts count as empty. Other columns than doc_id, text, lang and source are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    lines = F.regexp_extract_all(text, F.lit(r"[^\n]*[^\x20\x09-\x0D][^\n]*"), F.lit(0))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return (
         docs.select("doc_id", "lang", "source", text.alias("text"))
         .select("*", words_of(F.col("text")).alias("words"))
