@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import (
     artifacts,
+    budget,
     cleaning,
     decisions,
     demand,
@@ -452,6 +453,10 @@ def carryover_backtest(spark, tables_dir):
     return inventory.carryover_backtest(_scored(spark, tables_dir))
 
 
+def budget_orders(spark, tables_dir):
+    return budget.budget_orders(_forecasts(spark, tables_dir), _prices(spark, tables_dir))
+
+
 def annualized_savings(spark, tables_dir):
     return reports.annualized_savings(_scored(spark, tables_dir))
 

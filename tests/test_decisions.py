@@ -1,10 +1,12 @@
 """Newsvendor decisions and reports on small rows built in the test."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
 from shelfcast.operators import decisions, reports
+from shelfcast.operators.budget import budget_orders
 from shelfcast.params import CostModel
 
 FC_SCHEMA = (
@@ -115,3 +117,15 @@ def test_service_levels(spark):
     assert (b.stockout_weeks_accuracy, b.stockout_weeks_decision) == (1, 1)
     assert b.fill_rate_accuracy == pytest.approx(0.4) and b.fill_rate_decision == pytest.approx(0.8)
     assert a.service_level_accuracy == 1.0 and a.fill_rate_accuracy is None
+
+
+def test_budget_buys_worthy_units_first_and_then_by_code(spark):
+    prices = spark.createDataFrame([("a", 1.0), ("b", 1.0), ("c", 2.0)], "stock_code string, unit_price double")
+    low, high = (4.0, 5.0, 6.0, 7.0, 8.0), (1.0, 2.0, 3.0, 4.0, 5.0)
+    forecasts = spark.createDataFrame(
+        [("b", W, 0, *low), ("c", W, 0, *high), ("a", W, 0, *low)],
+        FC_SCHEMA,
+    )
+    rows = budget_orders(forecasts, prices, share=Decimal("0.85")).collect()
+    # All orders cost 16, so 13.60 may be spent: 8 on c, which earns most, 4 on a, and 1 on b.
+    assert {r.stock_code: (r.full_order, r.order_quantity) for r in rows} == {"a": (4, 4), "b": (4, 1), "c": (4, 4)}
