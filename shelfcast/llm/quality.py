@@ -3,7 +3,9 @@
 Each document gets a vector of transformed statistics. For every language and
 source the minimum-covariance-determinant estimate finds the centre and scatter
 of the most concentrated half of its documents, so junk cannot shape the estimate
-while it is the smaller part. Documents far from the centre by Mahalanobis distance are rejected.
+while it is the smaller part. Concentration steps run from several starts, and the least determinant wins.
+The fewer documents a group has, the more its estimate leans on that of its whole language, and this on the
+whole corpus. Documents far from the centre by Mahalanobis distance are rejected.
 
 Everything is DataFrame functions. Statistics are kept as whole numbers, so
 sums, and with them all verdicts, do not depend on how rows are partitioned.
@@ -27,8 +29,8 @@ CORE_SHARE = 0.5
 CORE_FACTOR = 1.91
 #: Squared Mahalanobis distance beyond which a document is rejected: chi2(5) exceeds it once in 100,000.
 MAX_DISTANCE = 30.86
-#: Groups with fewer documents are judged with the rest of their language, or with the whole corpus.
-MIN_GROUP = 200
+#: The estimate of a wider group counts as much as this many documents of a group's own.
+PRIOR_DOCUMENTS = 50
 CONCENTRATION_STEPS = 5
 
 #: Statistics are stored in units of 1 / SCALE.
@@ -106,90 +108,111 @@ def with_vectors(stats: DataFrame) -> DataFrame:
     )
 
 
-def _groups(vectors: DataFrame) -> DataFrame:
-    """The group that each language and source is judged with; small ones are pooled."""
-    language = Window.partitionBy("lang_key")
-    small = F.col("n") < MIN_GROUP
-    return (
-        vectors.groupBy("lang_key", "source_key")
-        .agg(F.count_if(~F.col("base_failed")).alias("n"))
-        .withColumn("pooled", F.sum(F.when(small, F.col("n")).otherwise(0)).over(language))
-        .select(
-            "lang_key",
-            "source_key",
-            F.when(~small, F.to_json(F.array("lang_key", "source_key")))
-            .when(F.col("pooled") >= MIN_GROUP, F.to_json(F.array("lang_key")))
-            .otherwise("[]")
-            .alias("group"),
-        )
-    )
+P = range(len(DIMS))
+PAIRS = [(i, j) for i in P for j in range(i + 1)]
+CENTRE = [f"m{i}" for i in P]
+SCATTER = [f"s{i}{j}" for i, j in PAIRS]
 
 
-def _estimate(centre: dict[str, Column], scatter: dict[tuple[int, int], Column], rows: DataFrame) -> DataFrame:
-    """Per group the centre m and the inverse Cholesky factor w of the scatter, floored on its diagonal."""
-    p = range(len(DIMS))
-    floor = [(FLOORS[d] * SCALE) ** 2 for d in DIMS]
+def _factored(rows: DataFrame) -> DataFrame:
+    """Add the inverse Cholesky factor w of the scatter s, and the logarithm of its determinant."""
 
     def dot(pairs) -> Column:
         return sum((F.col(a) * F.col(b) for a, b in pairs), F.lit(0.0))
 
-    out = rows.select(
-        "group",
-        *[centre[d].alias(f"m{i}") for i, d in enumerate(DIMS)],
-        *[(scatter.get((i, j), F.lit(0.0)) + F.lit(floor[i] if i == j else 0.0)).alias(f"s{i}{j}") for i in p for j in range(i + 1)],
-    )
-    for j in p:  # Cholesky, column by column
+    out = rows
+    for j in P:  # Cholesky, column by column
         out = out.withColumn(f"l{j}{j}", F.sqrt(F.col(f"s{j}{j}") - dot((f"l{j}{k}", f"l{j}{k}") for k in range(j))))
         for i in range(j + 1, len(DIMS)):
             rest = F.col(f"s{i}{j}") - dot((f"l{i}{k}", f"l{j}{k}") for k in range(j))
             out = out.withColumn(f"l{i}{j}", rest / F.col(f"l{j}{j}"))
-    for i in p:  # its inverse, row by row
+    for i in P:  # its inverse, row by row
         for j in range(i + 1):
             rest = F.lit(float(i == j)) - dot((f"l{i}{k}", f"w{k}{j}") for k in range(j, i))
             out = out.withColumn(f"w{i}{j}", rest / F.col(f"l{i}{i}"))
-    return saved(out.select("group", *[f"m{i}" for i in p], *[f"w{i}{j}" for i in p for j in range(i + 1)]), "scatter")
+    size = 2 * sum((F.log(f"l{i}{i}") for i in P), F.lit(0.0))
+    return out.withColumn("log_det", size).drop(*[f"l{i}{j}" for i, j in PAIRS])
+
+
+def _floored(i: int, j: int, scatter: Column) -> Column:
+    """An entry of the scatter, with the least variance added on the diagonal."""
+    return (scatter + F.lit((FLOORS[DIMS[i]] * SCALE) ** 2 if i == j else 0.0)).alias(f"s{i}{j}")
+
+
+def _moments(factor: float) -> list[Column]:
+    """Centre and scatter from n, the sums t and the sums of products q."""
+    mean = [F.col(f"t{i}") / F.col("n") for i in P]
+    return [mean[i].alias(f"m{i}") for i in P] + [
+        _floored(i, j, factor * (F.col(f"q{i}{j}") / F.col("n") - mean[i] * mean[j])) for i, j in PAIRS
+    ]
+
+
+def _sums() -> list[Column]:
+    return [
+        F.count("*").alias("n"),
+        *[F.sum(d).alias(f"t{i}") for i, d in enumerate(DIMS)],
+        *[F.sum(F.col(DIMS[i]) * F.col(DIMS[j])).alias(f"q{i}{j}") for i, j in PAIRS],
+    ]
+
+
+def _starts(vectors: DataFrame) -> DataFrame:
+    """Three first estimates per group: all its documents, medians with median distances, and medians alone."""
+    # The values are small whole numbers, so the percentiles' buffers stay small.
+    half = F.lit(0.5)
+    first = saved(
+        vectors.groupBy("group").agg(*_sums(), *[F.percentile(d, half).alias(f"c{i}") for i, d in enumerate(DIMS)]),
+        "group-sums",
+    )
+    middle = [F.col(f"c{i}").alias(f"m{i}") for i in P]
+    spreads = (
+        join_small(vectors, first.select("group", *middle), ["group"])
+        .groupBy("group", *CENTRE)
+        .agg(*[F.percentile(F.abs(F.col(d) - F.col(f"m{i}")), half).alias(d) for i, d in enumerate(DIMS)])
+    )
+    spread = [_floored(i, j, (1.4826 * F.col(DIMS[i])) ** 2 if i == j else F.lit(0.0)) for i, j in PAIRS]
+    alone = [_floored(i, j, F.lit(0.0)) for i, j in PAIRS]
+    starts = (
+        first.select("group", F.lit(0).alias("start"), *_moments(1.0))
+        .union(spreads.select("group", F.lit(1), *CENTRE, *spread))
+        .union(first.select("group", F.lit(2), *middle, *alone))
+    )
+    return saved(_factored(starts), "starts")
 
 
 def _distance() -> Column:
     """Squared Mahalanobis distance of a row that carries its group's estimate."""
-    p = range(len(DIMS))
     return sum(
-        (sum((F.col(f"w{i}{j}") * (F.col(DIMS[j]) - F.col(f"m{j}")) for j in range(i + 1)), F.lit(0.0)) ** 2 for i in p),
+        (sum((F.col(f"w{i}{j}") * (F.col(DIMS[j]) - F.col(f"m{j}")) for j in range(i + 1)), F.lit(0.0)) ** 2 for i in P),
         F.lit(0.0),
     )
 
 
-def _concentrated(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
-    """One concentration step: centre and scatter of the closest ``CORE_SHARE`` of each group.
+def _concentrated(vectors: DataFrame, estimates: DataFrame) -> DataFrame:
+    """One concentration step: centre and scatter of the closest ``CORE_SHARE`` of each group, for every start.
 
     Distances fall into narrow bins that carry all sums, so the step is one
     aggregate with partial sums in every task, and no group is gathered. The bin
     at the boundary counts by the fraction of it that the core still needs.
     """
-    p = range(len(DIMS))
-    pairs = [(i, j) for i in p for j in range(i + 1)]
     binned = (
-        join_small(vectors, estimate, ["group"])
+        join_small(vectors, estimates, ["group"])
         .withColumn("bin", F.floor(16 * F.log1p(_distance())))
-        .groupBy("group", "bin")
-        .agg(
-            F.count("*").alias("n"),
-            *[F.sum(DIMS[i]).alias(f"t{i}") for i in p],
-            *[F.sum(F.col(DIMS[i]) * F.col(DIMS[j])).alias(f"q{i}{j}") for i, j in pairs],
-        )
+        .groupBy("group", "start", "bin")
+        .agg(*_sums())
     )
-    group = Window.partitionBy("group")
+    group = Window.partitionBy("group", "start")
     before = F.coalesce(F.sum("n").over(group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    sums = [f"t{i}" for i in p] + [f"q{i}{j}" for i, j in pairs]
+    sums = [f"t{i}" for i in P] + [f"q{i}{j}" for i, j in PAIRS]
     needed = CORE_SHARE * F.col("all") - F.col("before")
     whole = F.col("n") <= F.col("needed")
     core = (
         binned.withColumns({"before": before, "all": F.sum("n").over(group)})
         .withColumn("needed", needed)
         .where("needed > 0")
-        .groupBy("group")
+        .groupBy("group", "start")
         # Whole bins add up as whole numbers, in any order; at most one bin is cut.
         .agg(
+            F.first("all").alias("documents"),
             (F.first("all") * CORE_SHARE).alias("n"),
             *[
                 (
@@ -200,11 +223,26 @@ def _concentrated(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
             ],
         )
     )
-    mean = {d: F.col(f"t{i}") / F.col("n") for i, d in enumerate(DIMS)}
-    scatter = {
-        (i, j): CORE_FACTOR * (F.col(f"q{i}{j}") / F.col("n") - mean[DIMS[i]] * mean[DIMS[j]]) for i, j in pairs
-    }
-    return _estimate(mean, scatter, core)
+    return saved(_factored(core.select("group", "start", "documents", *_moments(CORE_FACTOR))), "scatter")
+
+
+def robust_estimates(vectors: DataFrame) -> DataFrame:
+    """Per group the centre and scatter of its most concentrated half: the least determinant of all starts."""
+    estimates = _starts(vectors)
+    for _ in range(CONCENTRATION_STEPS):
+        estimates = _concentrated(vectors, estimates)
+    best = F.min_by(F.struct("documents", *CENTRE, *SCATTER), F.struct("log_det", "start"))
+    return estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
+
+
+def _leaning(own: DataFrame, wider: DataFrame) -> DataFrame:
+    """Estimates of groups, averaged with those of the wider group that each names in ``within``."""
+    share = F.col("documents") / (F.col("documents") + PRIOR_DOCUMENTS)
+    values = [*CENTRE, *SCATTER]
+    known = wider.select(F.col("group").alias("within"), *[F.col(c).alias(f"wide_{c}") for c in values])
+    return own.join(known, "within").select(
+        "group", "documents", *[(share * F.col(c) + (1 - share) * F.col(f"wide_{c}")).alias(c) for c in values]
+    )
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -218,28 +256,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     key = {"lang_key": F.coalesce(F.concat(F.lit("="), "lang"), F.lit("")), "source_key": F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))}
     stats = saved(with_vectors(text_statistics(docs)).withColumns(key), "text-statistics")
-    stats = join_small(stats, saved(_groups(stats), "quality-groups"), ["lang_key", "source_key"])
-    fit = stats.where(~F.col("base_failed")).select("group", *DIMS)
-
-    # The start: medians, and median distances from them. The values are small whole numbers, so the buffers stay small.
-    medians = saved(fit.groupBy("group").agg(*[F.percentile(d, F.lit(0.5)).alias(f"m{i}") for i, d in enumerate(DIMS)]), "medians")
-    spreads = (
-        join_small(fit, medians, ["group"])
-        .groupBy("group")
-        .agg(
-            *[F.first(f"m{i}").alias(f"m{i}") for i in range(len(DIMS))],
-            *[F.percentile(F.abs(F.col(d) - F.col(f"m{i}")), F.lit(0.5)).alias(d) for i, d in enumerate(DIMS)],
-        )
-    )
-    estimate = _estimate(
-        {d: F.col(f"m{i}") for i, d in enumerate(DIMS)},
-        {(i, i): (1.4826 * F.col(d)) ** 2 for i, d in enumerate(DIMS)},
-        spreads,
-    )
-    for _ in range(CONCENTRATION_STEPS):
-        estimate = _concentrated(fit, estimate)
+    corpus, language, own = F.lit("[]"), F.to_json(F.array("lang_key")), F.to_json(F.array("lang_key", "source_key"))
+    fit = stats.where(~F.col("base_failed")).select(F.explode(F.array(corpus, language, own)).alias("group"), *DIMS)
+    found = saved(robust_estimates(fit), "estimates")
+    names = stats.select("lang_key", "source_key").distinct()
+    languages = names.select(language.alias("group"), corpus.alias("within")).distinct()
+    languages = _leaning(found.join(languages, "group"), found)
+    groups = _leaning(found.join(names.select(own.alias("group"), language.alias("within")), "group"), languages)
+    estimate = saved(_factored(groups), "quality-groups")
     return (
-        join_small(stats, estimate, ["group"], "left")
+        join_small(stats.withColumn("group", own), estimate, ["group"], "left")
         .withColumn("distance", F.when(~F.col("base_failed"), _distance()))
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
