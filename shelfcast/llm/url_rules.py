@@ -28,6 +28,9 @@ RULES = [
 ]
 #: The verdict on urls that no rule fits.
 DEFAULT_VERDICT = "allow"
+#: Urls are dealt out to at least ``MIN_RANGES`` ranges, of about ``URLS_PER_RANGE`` at most.
+MIN_RANGES = 64
+URLS_PER_RANGE = 1_000_000
 #: Keys sampled for each range to find its limits.
 SAMPLED_KEYS = 50
 
@@ -81,17 +84,20 @@ def _sweep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             ]
             found.append(max(fits)[2:] if fits else (None, DEFAULT_VERDICT))
         urls = frame[frame.verdict.isna()]
+        if urls.empty:  # only rules
+            continue
         yield pd.DataFrame(
             {"id": urls.id, "host": urls.host, "path": urls.path, "rule": [f[0] for f in found], "verdict": [f[1] for f in found]}
         )
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, partitions: int = 64) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, partitions: int | None = None) -> DataFrame:
     """page_id, host, path, rule and verdict of every page.
 
     ``rules`` has verdict, host and path. A rule fits its host and all subdomains
     if the url's path starts with the rule's. The longest wins, then the longer
-    host. Null urls have an empty host and path. Equal rows give equal rows.
+    host. Null urls have an empty host and path. Equal rows give equal rows, and an
+    empty table gives an empty result. Other columns are ignored.
     """
     host, path = host_and_path(F.col("url"))
     urls = (
@@ -101,7 +107,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, partitions: int = 64) -> Data
         .withColumn("key", F.concat(host_key(F.col("host")), "path", F.lit("\x00"), F.hex(F.xxhash64("id", F.monotonically_increasing_id()))))
     )
     urls = saved(urls, "urls")
-    share = min(1.0, SAMPLED_KEYS * partitions / max(1, urls.count()))
+    total = urls.count()
+    partitions = partitions or max(MIN_RANGES, total // URLS_PER_RANGE)
+    share = min(1.0, SAMPLED_KEYS * partitions / max(1, total))
     sample = sorted(r.key for r in urls.select("key").sample(share, 7).collect())
     limits = [sample[len(sample) * i // partitions] for i in range(1, partitions)] if sample else []
     part = _range_of(limits)
