@@ -55,8 +55,16 @@ def permuted(numbers: np.ndarray, total: int, seed: int = SEED, inverse: bool =
 
 
 def _row_hash(docs: DataFrame) -> Column:
-    """Hash of all columns, maps (which have no hash) excepted."""
-    return F.xxhash64(*[F.col(f"`{f.name}`") for f in docs.schema if f.dataType.typeName() != "map"])
+    """Hash of all columns. Nested ones count as JSON, as maps have no hash.
+
+    Nulls leave a hash as it is, so which columns are null counts as well.
+    """
+    parts = []
+    for field in docs.schema:
+        column = F.col(f"`{field.name}`")
+        nested = field.dataType.typeName() in ("map", "struct", "array")
+        parts += [F.to_json(F.struct(column), {"ignoreNullFields": "false"}) if nested else column, column.isNull()]
+    return F.xxhash64(*parts)
 
 
 def row_numbers(docs: DataFrame) -> DataFrame:
