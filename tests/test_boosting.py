@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import features
 from shelfcast.operators.boosting import (
+    UNSPLIT,
+    Block,
     BoostParams,
+    Growing,
     QuantileBooster,
+    add_reports,
     bin_edges,
     cell_value,
     code_splits,
+    draw_rows,
+    outside_sets,
     residual_cell,
+    route,
+    split_counts,
 )
 from shelfcast.params import QUANTILE_LEVELS
 from shelfcast.plans import stages
@@ -121,6 +129,45 @@ def test_product_set_has_the_largest_gain_of_all_sets():
         assert np.isclose(best[0], max(map(gain, every))) and np.isclose(gain(sets[0]), best[0])
 
 
+def random_rows_and_tree(depth, n=2000):
+    """Rows with three features and a product, and a tree that has unsplit nodes and nodes split on the product."""
+    rng = np.random.default_rng(depth)
+    codes = np.arange(3, 43)
+    bins = np.vstack([rng.integers(0, 255, (3, n)), np.zeros((1, n))]).astype(np.uint8)
+    y, code = rng.poisson(3, n).astype(float), rng.integers(0, len(codes), n).astype(np.int32)
+    block = Block(n - 200, rng.integers(-(2**62), 2**62, n), y, code, bins, rng.normal(3, 1, (1, n)), codes)
+    size = 1 << depth
+    threshold = np.where(rng.random(size) < 0.2, UNSPLIT, rng.integers(0, 255, size))
+    sets = {int(i): np.sort(rng.choice(60, 12, replace=False)) for i in np.flatnonzero(rng.random(size) < 0.3) if i}
+    threshold[list(sets)] = UNSPLIT
+    feature = np.where(threshold == UNSPLIT, 0, rng.integers(0, 3, size))
+    return block, Growing(np.arange(4), feature, threshold, sets, np.zeros(size))
+
+
+@pytest.mark.parametrize("depth", range(1, 9))
+def test_rows_reach_the_same_node_as_step_by_step(depth):
+    block, tree = random_rows_and_tree(depth)
+    outside = outside_sets(tree.code_sets, block.codes, len(tree.feature))
+    for level in range(depth + 1):
+        expected = route(block.bins, block.code, tree.feature, tree.threshold, outside, level)
+        assert (tree.nodes(block, level) == expected).all()
+
+
+def test_a_round_draws_its_rows_once_and_counts_each_of_them():
+    """The rows cached for a round leave out predictions and demand; counts of several blocks add up."""
+    block, tree = random_rows_and_tree(3)
+    params = BoostParams()
+    (drawn,) = draw_rows([block], [0], (0.5,), 1, params)
+    assert 0.75 < len(drawn.code) / block.n_train < 0.85 and drawn.losses[0][1] == 200
+    assert sum(a.nbytes for a in vars(drawn).values() if isinstance(a, np.ndarray)) < 0.5 * sum(
+        a.nbytes for a in vars(block).values() if isinstance(a, np.ndarray)
+    )
+    reports = list(split_counts([drawn, drawn, drawn], {0: tree}, (0.5,), 2, params))
+    total = add_reports(*reports, levels=(0.5,), params=params)
+    assert (total.cells == reports[0].cells).all() and (total.counts == 3 * reports[0].counts).all()
+    assert total.counts.sum() == 3 * 4 * len(drawn.code) and total.losses[0][1] == 600
+
+
 def test_later_weeks_do_not_change_training_features(spark, tiny):
     weekly = spark.read.parquet(f"{tiny}/weekly_sales.parquet")
     cut = "2024-06-03"
