@@ -1,5 +1,9 @@
 """Quantile booster on rows built in the test and on the weekly sales."""
 
+from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +24,7 @@ from shelfcast.operators.boosting import (
     residual_cell,
     route,
     split_counts,
+    split_nodes,
 )
 from shelfcast.params import QUANTILE_LEVELS
 from shelfcast.plans import stages
@@ -91,6 +96,40 @@ def test_same_model_for_any_partitioning(spark, sf001):
     rows.unpersist()
 
 
+def test_training_in_several_tasks_needs_no_job_per_round(spark):
+    """Tasks that hold a share of the rows each exchange their counts themselves, and leave no file behind."""
+    rows = synthetic(spark).persist()
+    root = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    booster = QuantileBooster(feature_cols=("x1", "x2"), key_cols=("stock_code", "week"), params=PARAMS)
+    alone = booster.fit(rows)
+    booster.rows_per_partition = 600
+    spark.sparkContext.setJobGroup("several tasks", "")
+    together = booster.fit(rows)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("several tasks")
+    spark.sparkContext.setJobGroup("others", "")
+    assert together.history == alone.history and len(together.history) > 5 * 20
+    assert 0 < len(jobs) < 20
+    assert not list(root.glob("training-*"))
+    rows.unpersist()
+
+
+def test_rest_of_a_node_is_counted_by_difference():
+    """Trees whose counts come from the smaller children only equal those from counting every row."""
+    block, _ = random_rows_and_tree(4)
+    params = BoostParams(max_depth=4, min_rows_per_leaf=5, row_fraction=1.0)
+    (drawn,) = draw_rows([block], [0], (0.5,), 1, params)
+    tree, counts = Growing(np.arange(4), np.zeros(16, int), np.full(16, UNSPLIT), {}, np.zeros(16)), {}
+    for level in range(4):
+        (every,) = split_counts([drawn], {0: replace(tree, counted=None)}, (0.5,), level, params)
+        (some,) = split_counts([drawn], {0: tree}, (0.5,), level, params)
+        assert level == 0 or some.counts.sum() <= every.counts.sum() / 2
+        split_nodes(some, {0: tree}, (0.5,), level, 4, params, counts)
+        dense = np.zeros(4 * (2 << level) * params.max_bins, dtype=int)
+        dense[every.cells] = every.counts
+        assert (counts[0].ravel() == dense).all()
+    assert (tree.gain > 0).sum() > 8 and tree.code_sets
+
+
 def test_neighbouring_products_are_told_apart(spark):
     """Products that alternate between low and high demand along their index and are equal in every other feature."""
     rows = [
