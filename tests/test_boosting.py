@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
@@ -15,11 +16,15 @@ from shelfcast.operators.boosting import (
     BoostParams,
     Growing,
     QuantileBooster,
+    Tree,
     add_reports,
+    add_trees,
     bin_edges,
+    binned_trees,
     cell_value,
     code_splits,
     draw_rows,
+    ensemble_predictions,
     outside_sets,
     residual_cell,
     route,
@@ -240,3 +245,44 @@ def test_tree_table_lists_every_tree(spark, fitted):
     n_trees = table.select("level", "tree").distinct().count()
     assert n_trees == sum(model.best_rounds())
     assert table.where(F.col("value").isNotNull()).count() == n_trees * (1 << model.depth)
+
+
+def test_trees_are_followed_from_node_to_node():
+    """While a tree grows, the rows of a node are dealt to its children; no depth starts again from all rows."""
+    block, tree = random_rows_and_tree(5)
+    (drawn,) = draw_rows([block], [0], (0.5,), 1, BoostParams())
+    expected = [tree.nodes(drawn, depth) - (1 << depth) for depth in range(6)]
+    drawn.rows_by_node(0, tree, 0)
+    with patch.object(Growing, "nodes", side_effect=AssertionError("all rows were placed anew")):
+        for depth in range(1, 6):
+            by_node = drawn.rows_by_node(0, tree, depth)
+            assert [rows.tolist() for rows in by_node] == [np.flatnonzero(expected[depth] == i).tolist() for i in range(1 << depth)]
+
+
+def test_new_tree_changes_drawn_and_other_rows_alike():
+    block, tree = random_rows_and_tree(4)
+    (drawn,) = draw_rows([block], [0], (0.5,), 1, BoostParams())
+    steps = {0: np.arange(16.0)}
+    (every,) = add_trees([block], {0: tree}, steps, 4)
+    (known,) = add_trees([block], {0: tree}, steps, 4, [drawn])
+    assert (every.fitted == known.fitted).all() and (every.fitted == block.fitted + steps[0][tree.nodes(block, 4) - 16]).all()
+
+
+def test_predictions_equal_following_each_threshold():
+    """Binned look-ups give the sums of a walk along the thresholds, with missing features and unknown products."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(0, 1, (3, 500)).round(1)
+    x[0, :50], codes = np.nan, rng.integers(0, 60, 500)
+    trees = []
+    for depth in (4, 4):
+        _, grown = random_rows_and_tree(depth)
+        threshold = np.where(grown.threshold == UNSPLIT, np.inf, rng.normal(0, 1, 16).round(1))
+        trees.append(Tree(grown.feature, threshold, grown.code_sets, grown.gain, rng.normal(0, 1, 16)))
+    ensembles = [(2.0, trees)]
+    found, code = np.unique(codes, return_inverse=True)
+    expected = np.full(500, 2.0)
+    for tree in trees:
+        outside = outside_sets(tree.code_sets, found, 16)
+        walked = route(np.where(np.isnan(x), -np.inf, x), code, tree.feature, tree.threshold, outside, 4)
+        expected += 0.1 * tree.value[walked - 16]
+    assert (ensemble_predictions(x, codes, ensembles, binned_trees(ensembles, 3), 0.1, 4)[0] == expected).all()
